@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cobuy.plans import admin, member, organizer
+from cobuy.plans import admin, history, member, organizer, reports
 from cobuy.plans.database import Database
 
 # Reporting moment used by the time-dependent reports unless another is given.
@@ -121,3 +121,86 @@ def inactive_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def inactive_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return admin.inactive_products(_db(spark, source_dir))
+
+
+# Reports
+
+def open_groupbuy_progress(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    return reports.open_groupbuy_progress(_db(spark, source_dir), as_of)
+
+
+def organizer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.organizer_totals(_db(spark, source_dir))
+
+
+def top_organizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_organizers(_db(spark, source_dir), 10)
+
+
+def groupbuy_settlement(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    return reports.groupbuy_settlement(_db(spark, source_dir), as_of)
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.payment_reconciliation(_db(spark, source_dir))
+
+
+def fulfillment_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.fulfillment_backlog(_db(spark, source_dir))
+
+
+def supplier_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.supplier_sales(_db(spark, source_dir))
+
+
+def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.category_sales(_db(spark, source_dir))
+
+
+def product_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_demand(_db(spark, source_dir))
+
+
+def member_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.member_activity(_db(spark, source_dir))
+
+
+def orders_outside_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.orders_outside_window(_db(spark, source_dir))
+
+
+def daily_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.daily_order_volume(_db(spark, source_dir))
+
+
+def order_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_funnel(_db(spark, source_dir))
+
+
+# History and timelines
+
+ORDER_HISTORY_AT = dt.datetime(2026, 1, 1, 0, 0, 0)
+
+
+def order_state_as_of(spark: SparkSession, source_dir: str, at: dt.datetime = ORDER_HISTORY_AT) -> DataFrame:
+    return history.order_state_as_of(_db(spark, source_dir), at)
+
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.order_status_transitions(_db(spark, source_dir))
+
+
+def daily_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.daily_progress(_db(spark, source_dir))
+
+
+def target_reached_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.target_reached_time(_db(spark, source_dir))
+
+
+def approx_participant_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.approx_participant_count(_db(spark, source_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.approx_amount_quantiles(_db(spark, source_dir))

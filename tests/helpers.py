@@ -51,10 +51,14 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same_as_sql(df, sql: str, source_dir: str) -> None:
-    expected = duck(source_dir).execute(sql).df()
+    cur = duck(source_dir).execute(sql)
+    names = [d[0] for d in cur.description]
+    want = sorted(
+        (tuple(_norm(v) for v in r) for r in cur.fetchall()),
+        key=lambda r: tuple((x is None, str(x)) for x in r),
+    )
     cols, got = spark_rows(df)
-    assert cols == list(expected.columns), (cols, list(expected.columns))
-    want = rows_of(expected)
+    assert cols == names, (cols, names)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         for a, b in zip(g, w):
