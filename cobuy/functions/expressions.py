@@ -50,3 +50,7 @@ def money_sum(c: str | Column) -> Column:
 
 def zero_money() -> Column:
     return F.lit(0).cast(MONEY_SUM)
+
+
+def zero_long() -> Column:
+    return F.lit(0).cast("long")

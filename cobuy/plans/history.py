@@ -7,12 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cobuy.functions.expressions import day_of, is_live, month_start, progress_pct
+from cobuy.functions.expressions import day_of, is_live, month_start, progress_pct, zero_long
 from cobuy.operators.versions import distinct_versions, rows_as_of
 from cobuy.plans.database import Database
 from cobuy.plans.oracle import CUR_GROUPBUYS, CUR_ORDERS
 
-ZERO_LONG = F.lit(0).cast("long")
 
 
 def order_state_as_of(db: Database, at: dt.datetime) -> DataFrame:
@@ -181,7 +180,7 @@ def approx_participant_count(db: Database, lg_config_k: int = 14) -> DataFrame:
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("member_id", lg_config_k)).alias("approx_participants"))
     )
     return db.groupbuys.select("groupbuy_id").join(est, "groupbuy_id", "left").select(
-        "groupbuy_id", F.coalesce("approx_participants", ZERO_LONG).cast("long").alias("approx_participants")
+        "groupbuy_id", F.coalesce("approx_participants", zero_long()).cast("long").alias("approx_participants")
     )
 
 

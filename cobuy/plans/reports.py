@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cobuy.functions.expressions import day_of, is_live, money_sum, month_start, zero_money
+from cobuy.functions.expressions import day_of, is_live, money_sum, month_start, zero_long, zero_money
 from cobuy.plans.database import Database
 from cobuy.plans.member import live_order_totals, open_groupbuys, progress_of
 from cobuy.plans.oracle import (
@@ -28,7 +28,6 @@ from cobuy.plans.oracle import (
 from cobuy.plans.organizer import GROUPBUY_SUMMARY_SQL, live_money_totals
 from cobuy.sources.schemas import MONEY_SUM
 
-ZERO_LONG = F.lit(0).cast("long")
 
 
 def open_groupbuy_progress(db: Database, as_of: dt.datetime) -> DataFrame:
@@ -87,8 +86,8 @@ def groupbuy_results(db: Database) -> DataFrame:
             "status",
             "target_qty",
             "end_ts",
-            F.coalesce("order_count", ZERO_LONG).alias("order_count"),
-            F.coalesce("ordered_qty", ZERO_LONG).alias("ordered_qty"),
+            F.coalesce("order_count", zero_long()).alias("order_count"),
+            F.coalesce("ordered_qty", zero_long()).alias("ordered_qty"),
             F.coalesce("total_amount", zero_money()).alias("total_amount"),
             F.coalesce("paid_amount", zero_money()).alias("paid_amount"),
         )
@@ -161,7 +160,7 @@ def groupbuy_settlement(db: Database, as_of: dt.datetime) -> DataFrame:
             "organizer_id",
             "status",
             "target_qty",
-            F.coalesce("ordered_qty", ZERO_LONG).alias("ordered_qty"),
+            F.coalesce("ordered_qty", zero_long()).alias("ordered_qty"),
             F.coalesce("paid_amount", zero_money()).alias("paid_amount"),
         )
         .withColumn("outcome", F.when(F.col("ordered_qty") >= F.col("target_qty"), "reached").otherwise("missed"))
@@ -361,9 +360,9 @@ def product_demand(db: Database) -> DataFrame:
             "product_id",
             "product_name",
             "groupbuy_count",
-            F.coalesce("order_count", ZERO_LONG).alias("order_count"),
-            F.coalesce("ordered_qty", ZERO_LONG).alias("ordered_qty"),
-            F.coalesce("buyer_count", ZERO_LONG).alias("buyer_count"),
+            F.coalesce("order_count", zero_long()).alias("order_count"),
+            F.coalesce("ordered_qty", zero_long()).alias("ordered_qty"),
+            F.coalesce("buyer_count", zero_long()).alias("buyer_count"),
         )
     )
 
@@ -413,10 +412,10 @@ def member_activity(db: Database) -> DataFrame:
         .join(organizing, "member_id", "left")
         .select(
             "member_id",
-            F.coalesce("order_count", ZERO_LONG).alias("order_count"),
+            F.coalesce("order_count", zero_long()).alias("order_count"),
             F.coalesce("total_amount", zero_money()).alias("total_amount"),
-            F.coalesce("groupbuys_joined", ZERO_LONG).alias("groupbuys_joined"),
-            F.coalesce("groupbuys_organized", ZERO_LONG).alias("groupbuys_organized"),
+            F.coalesce("groupbuys_joined", zero_long()).alias("groupbuys_joined"),
+            F.coalesce("groupbuys_organized", zero_long()).alias("groupbuys_organized"),
             "first_order_ts",
             "last_order_ts",
         )
@@ -468,7 +467,7 @@ def daily_order_volume(db: Database) -> DataFrame:
     return db.orders.groupBy(day_of("order_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count(F.when(live, 1)).alias("live_orders"),
-        F.coalesce(F.sum(F.when(live, F.col("quantity").cast("long"))), ZERO_LONG).alias("ordered_qty"),
+        F.coalesce(F.sum(F.when(live, F.col("quantity").cast("long"))), zero_long()).alias("ordered_qty"),
         money_sum(F.when(live, F.col("amount"))).alias("total_amount"),
     )
 
@@ -501,7 +500,7 @@ def order_funnel(db: Database) -> DataFrame:
     )
     cols = ["pending_orders", "confirmed_orders", "cancelled_orders", "paid_orders", "delivered_orders"]
     return db.groupbuys.select("groupbuy_id").join(counts, "groupbuy_id", "left").select(
-        "groupbuy_id", *[F.coalesce(c, ZERO_LONG).alias(c) for c in cols]
+        "groupbuy_id", *[F.coalesce(c, zero_long()).alias(c) for c in cols]
     )
 
 
