@@ -13,7 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cobuy import workspace
-from cobuy.plans import admin, changes, history, member, organizer, reports
+from cobuy.operators import merge
+from cobuy.operators.versions import current_rows
+from cobuy.plans import admin, changes, history, member, organizer, reports, roles
+from cobuy.sources import incremental, load
+from cobuy.sources.exports import read_export
+from cobuy.sources.schemas import ENTITY_TABLES
 from cobuy.plans.database import Database
 
 # Reporting moment used by the time-dependent reports unless another is given.
@@ -272,3 +277,93 @@ def apply_request_log(spark: SparkSession, source_dir: str, out_dir: str | None
     outcomes.write.parquet(f"{out}/outcomes")
     changes.outcome_summary(spark.read.parquet(f"{out}/outcomes")).write.parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
+
+
+# Loading, views and publishing
+
+def load_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed load of the exports into current-row tables plus the per-table audit."""
+    return load.load_tables(_db(spark, source_dir), out_dir or workspace.run_dir(spark, "load_tables"))
+
+
+def quarantine_rows(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return every current row whose reference matches no current parent."""
+    out = out_dir or workspace.run_dir(spark, "quarantine_rows")
+    load.broken_references(_db(spark, source_dir)).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def register_views(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    return roles.register_views(_db(spark, source_dir), as_of)
+
+
+def sql_surface(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    return roles.sql_surface(_db(spark, source_dir), as_of)
+
+
+def publish_role(
+    spark: SparkSession, source_dir: str, role: str = "organizer", as_of: dt.datetime = REPORT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    return roles.publish_role(_db(spark, source_dir), role, as_of, out_dir or workspace.run_dir(spark, "publish_role"))
+
+
+def build_database(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Declare, load with audit, register the 21 views and publish every role's views.
+
+    The views are built over the loaded current tables, so the published data
+    is read from one consistent load. Every dataset is written with overwrite,
+    so a rerun (also after a stop) leaves complete, unduplicated output.
+    Returns the manifest (role, view_name, row_count), 21 rows.
+    """
+    root = out_dir or workspace.run_dir(spark, "build_database")
+    load.create_tables(spark, f"{root}/declared")
+    load.load_tables(_db(spark, source_dir), f"{root}/load")
+    db = load.open_loaded(spark, f"{root}/load")
+    roles.register_views(db, as_of)
+    parts = [roles.publish_role(db, role, as_of, f"{root}/published") for role in ("member", "organizer", "admin")]
+    manifest = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    manifest.write.mode("overwrite").parquet(f"{root}/manifest")
+    return spark.read.parquet(f"{root}/manifest")
+
+
+def publish_organizer_datasets(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    return roles.publish_organizer_datasets(
+        _db(spark, source_dir), out_dir or workspace.run_dir(spark, "publish_organizer_datasets")
+    )
+
+
+# Upserts of late-arriving versions
+
+MERGE_CUT = dt.datetime(2026, 7, 1, 0, 0, 0)
+
+
+def _merge_job(spark: SparkSession, source_dir: str, table: str, cut: dt.datetime, out_dir: str | None) -> DataFrame:
+    key = ENTITY_TABLES[table].key
+    history_df = read_export(spark, source_dir, table)
+    before, after = merge.split_by_arrival(history_df, cut)
+    merged = merge.merge_latest(current_rows(before, key), after, key)
+    out = out_dir or workspace.run_dir(spark, f"merge_{table}")
+    merged.write.parquet(f"{out}/{table}")
+    return spark.read.parquet(f"{out}/{table}")
+
+
+def merge_order_updates(spark: SparkSession, source_dir: str, cut: dt.datetime = MERGE_CUT, out_dir: str | None = None) -> DataFrame:
+    return _merge_job(spark, source_dir, "member_orders", cut, out_dir)
+
+
+def merge_payment_updates(spark: SparkSession, source_dir: str, cut: dt.datetime = MERGE_CUT, out_dir: str | None = None) -> DataFrame:
+    return _merge_job(spark, source_dir, "payments", cut, out_dir)
+
+
+def merge_fulfillment_updates(spark: SparkSession, source_dir: str, cut: dt.datetime = MERGE_CUT, out_dir: str | None = None) -> DataFrame:
+    return _merge_job(spark, source_dir, "fulfillments", cut, out_dir)
+
+
+def incremental_load(spark: SparkSession, source_dir: str, cut: dt.datetime = MERGE_CUT, out_dir: str | None = None) -> DataFrame:
+    """Two incremental runs of the order log split at arrival time ``cut``; returns run 2's table."""
+    store = out_dir or workspace.run_dir(spark, "incremental_load")
+    orders = read_export(spark, source_dir, "member_orders")
+    incremental.load_increment(spark, orders, "order_id", store, arrived_before=cut)
+    return incremental.load_increment(spark, orders, "order_id", store)
