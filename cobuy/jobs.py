@@ -18,7 +18,9 @@ from cobuy.operators.versions import current_rows
 from cobuy.plans import admin, changes, history, member, organizer, reports, roles
 from cobuy.sources import incremental, load
 from cobuy.sources.exports import read_export
-from cobuy.sources.schemas import ENTITY_TABLES
+from cobuy.sources.schemas import ENTITY_TABLES, MEMBER_ORDERS
+from cobuy.streaming import orders as stream_orders
+from cobuy.streaming import requests as stream_requests
 from cobuy.plans.database import Database
 
 # Reporting moment used by the time-dependent reports unless another is given.
@@ -367,3 +369,33 @@ def incremental_load(spark: SparkSession, source_dir: str, cut: dt.datetime = ME
     orders = read_export(spark, source_dir, "member_orders")
     incremental.load_increment(spark, orders, "order_id", store, arrived_before=cut)
     return incremental.load_increment(spark, orders, "order_id", store)
+
+
+# Streaming jobs (run to the end of the available feed, then return the result table)
+
+def stream_order_upsert(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or workspace.run_dir(spark, "stream_order_upsert")
+    feed = stream_orders.read_feed(spark, source_dir, "member_orders.parquet")
+    stream_orders.order_upsert_stream(feed, out).awaitTermination()
+    return stream_orders.read_result(spark, out, "orders", MEMBER_ORDERS)
+
+
+def stream_groupbuy_progress(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or workspace.run_dir(spark, "stream_groupbuy_progress")
+    feed = stream_orders.read_feed(spark, source_dir, "member_orders.parquet")
+    stream_orders.progress_stream(feed, _db(spark, source_dir).groupbuys, out).awaitTermination()
+    return stream_orders.read_result(spark, out, "progress", stream_orders.PROGRESS_SCHEMA)
+
+
+def stream_target_alerts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or workspace.run_dir(spark, "stream_target_alerts")
+    feed = stream_orders.read_feed(spark, source_dir, "member_orders.parquet")
+    stream_orders.alert_stream(feed, _db(spark, source_dir).groupbuys, out).awaitTermination()
+    return stream_orders.read_result(spark, out, "alerts", stream_orders.ALERT_SCHEMA)
+
+
+def stream_create_orders(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or workspace.run_dir(spark, "stream_create_orders")
+    feed = stream_requests.read_requests(spark, source_dir, "requests.parquet")
+    stream_requests.create_orders_stream(feed, _db(spark, source_dir), out).awaitTermination()
+    return stream_orders.read_result(spark, out, "outcomes", stream_requests.OUTCOME_SCHEMA)

@@ -398,3 +398,66 @@ APPLY_REQUEST_LOG_SQL = " UNION ALL ".join(
         ("delete", "member_order", DELETE_ORDERS_SQL),
     ]
 )
+
+
+def judge_orders_first_come(db: Database, cand: DataFrame) -> DataFrame:
+    """create_orders judged first come, first served among submissions proposing the same key.
+
+    Among candidates that pass the value checks, the earliest requested_ts
+    (then smallest request_id) per proposed key is judged by the remaining
+    rules and the others get duplicate_key. The winner per key comes from a
+    partial ``min`` aggregate joined back, so a much-repeated key is never
+    gathered into one task.
+    """
+    bad = F.lit(False)
+    for c in ORDER_RULES.required:
+        bad = bad | F.col(c).isNull()
+    bad = bad | F.coalesce(ORDER_RULES.invalid(), F.lit(False))
+    flagged = cand.withColumn("__bad", bad)
+    firsts = (
+        flagged.filter(~F.col("__bad"))
+        .groupBy("entity_id")
+        .agg(F.min(F.struct("requested_ts", "request_id")).alias("__first"))
+        .select("entity_id", F.col("__first.request_id").alias("__first_request"))
+    )
+    taken = _keys(db, "member_orders").select(F.col("order_id").alias("entity_id"), F.lit(True).alias("__taken"))
+    judged = (
+        flagged.join(firsts, "entity_id", "left")
+        .join(taken, "entity_id", "left")
+        .join(order_eligibility(db, cand), "request_id", "left")
+    )
+    outcome = (
+        F.when(F.col("__bad"), V.INVALID)
+        .when(F.coalesce(F.col("__taken"), F.lit(False)), V.DUPLICATE)
+        .when(F.col("__first_request") != F.col("request_id"), V.DUPLICATE)
+        .when(F.col("status") != ORDER_RULES.allowed_status, V.WRONG_STATUS)
+        .when(~F.coalesce(F.col("eligible"), F.lit(False)), V.NOT_ELIGIBLE)
+        .otherwise(V.ACCEPTED)
+    )
+    return judged.select("request_id", F.col("entity_id").alias("order_id"), outcome.alias("outcome"))
+
+
+STREAM_CREATE_ORDERS_SQL = f"""
+WITH c AS {_candidates_sql('member_order')},
+j AS (
+  SELECT c.*, (c.entity_id IS NULL OR c.parent_id IS NULL OR c.actor_id IS NULL OR c.quantity IS NULL OR c.amount IS NULL
+               OR c.status IS NULL OR c.quantity <= 0 OR c.amount < 0) AS bad,
+         g.status AS g_status, g.start_ts AS g_start, g.end_ts AS g_end, m.status AS m_status
+  FROM c
+  ASOF LEFT JOIN groupbuys g ON g.groupbuy_id = c.parent_id AND g.updated_ts <= c.requested_ts
+  ASOF LEFT JOIN members m ON m.member_id = c.actor_id AND m.updated_ts <= c.requested_ts
+),
+f AS (
+  SELECT entity_id, request_id AS first_request FROM j WHERE NOT bad
+  QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY requested_ts, request_id) = 1
+)
+SELECT j.request_id, j.entity_id AS order_id,
+  CASE WHEN j.bad THEN 'invalid_value'
+       WHEN j.entity_id IN (SELECT order_id FROM member_orders) THEN 'duplicate_key'
+       WHEN f.first_request <> j.request_id THEN 'duplicate_key'
+       WHEN j.status <> 'pending' THEN 'wrong_status'
+       WHEN NOT coalesce(j.g_status = 'active' AND j.g_start <= j.requested_ts AND j.requested_ts < j.g_end
+                         AND j.m_status = 'active', false) THEN 'parent_not_eligible'
+       ELSE 'accepted' END AS outcome
+FROM j LEFT JOIN f ON f.entity_id = j.entity_id
+"""
