@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cobuy import workspace
 from cobuy.operators import merge
 from cobuy.operators.versions import current_rows
-from cobuy.plans import admin, changes, history, member, organizer, reports, roles
+from cobuy.plans import admin, changes, forecast, history, member, organizer, reports, roles
 from cobuy.sources import incremental, load
 from cobuy.sources.exports import read_export
 from cobuy.sources.schemas import ENTITY_TABLES, MEMBER_ORDERS
@@ -399,3 +399,11 @@ def stream_create_orders(spark: SparkSession, source_dir: str, out_dir: str | No
     feed = stream_requests.read_requests(spark, source_dir, "requests.parquet")
     stream_requests.create_orders_stream(feed, _db(spark, source_dir), out).awaitTermination()
     return stream_orders.read_result(spark, out, "outcomes", stream_requests.OUTCOME_SCHEMA)
+
+
+def member_communities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.member_communities(_db(spark, source_dir))
+
+
+def target_reach_forecast(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    return forecast.target_reach_forecast(_db(spark, source_dir), as_of)

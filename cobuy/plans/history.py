@@ -197,3 +197,24 @@ def approx_amount_quantiles(db: Database, accuracy: int = 10000) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("live_orders"), q.alias("__q"))
         .select("month", "live_orders", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90"))
     )
+
+
+def member_communities(db: Database) -> DataFrame:
+    """Communities of members linked by buying in each other's group-buys.
+
+    Each live order of an existing group-buy links its buyer with the
+    group-buy's organizer; communities are the connected components of these
+    links (ids without a member row take part too).
+    """
+    from cobuy.operators.components import connected_components, with_component_sizes
+
+    buyers = db.orders.filter(is_live()).select("groupbuy_id", "member_id").distinct()
+    links = (
+        buyers.join(db.groupbuys.select("groupbuy_id", "organizer_id"), "groupbuy_id", "inner")
+        .select("member_id", "organizer_id")
+        .distinct()
+    )
+    parts = with_component_sizes(connected_components(links, "member_id", "organizer_id"))
+    return parts.select(
+        F.col("id").alias("member_id"), F.col("component_id").alias("community_id"), F.col("component_size").alias("community_size")
+    )
