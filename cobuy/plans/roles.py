@@ -167,9 +167,11 @@ def publish_organizer_datasets(db: Database, root: str) -> DataFrame:
     o = spark.read.parquet(f"{root}/orders").groupBy(F.col("organizer_id").cast("long").alias("organizer_id")).agg(
         F.count(F.lit(1)).alias("order_rows")
     )
-    return s.join(o, "organizer_id", "left").select(
+    manifest = s.join(o, "organizer_id", "left").select(
         "organizer_id", "summary_rows", F.coalesce("order_rows", F.lit(0).cast("long")).alias("order_rows")
     )
+    manifest.write.mode("overwrite").parquet(f"{root}/_manifest")
+    return spark.read.parquet(f"{root}/_manifest")
 
 
 def _view_sql() -> dict[str, str]:

@@ -60,6 +60,7 @@ def read_feed(spark: SparkSession, feed_dir: str, pattern: str = "*.parquet", fi
         spark.readStream.schema(MEMBER_ORDERS)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
         .parquet(feed_dir)
     )
 

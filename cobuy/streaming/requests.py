@@ -31,6 +31,7 @@ def read_requests(spark: SparkSession, feed_dir: str, pattern: str = "*.parquet"
         spark.readStream.schema(REQUESTS)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
         .parquet(feed_dir)
     )
 
