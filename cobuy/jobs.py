@@ -216,68 +216,77 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Batch creates and deletes from the request log
 
-def _write_change(spark: SparkSession, job: str, table: str, result, out_dir: str | None) -> DataFrame:
-    next_table, outcomes = result
+def _write_change(spark: SparkSession, job: str, table: str, judge, db: Database, out_dir: str | None) -> DataFrame:
+    """Write a create or delete job's outcomes, then the next table built from those outcomes.
+
+    The next table reads the written outcomes back, so the judgement runs once.
+    """
     out = out_dir or workspace.run_dir(spark, job)
+    _, outcomes = judge(db)
     outcomes.write.parquet(f"{out}/outcomes")
+    written = spark.read.parquet(f"{out}/outcomes")
+    next_table, _ = judge(db, written)
     next_table.write.parquet(f"{out}/{table}")
-    return spark.read.parquet(f"{out}/outcomes")
+    return written
 
 
 def create_members(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _write_change(spark, "create_members", "members", changes.create_members(_db(spark, source_dir, True)), out_dir)
+    return _write_change(spark, "create_members", "members", changes.create_members, _db(spark, source_dir, True), out_dir)
 
 
 def create_suppliers(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _write_change(spark, "create_suppliers", "suppliers", changes.create_suppliers(_db(spark, source_dir, True)), out_dir)
+    return _write_change(spark, "create_suppliers", "suppliers", changes.create_suppliers, _db(spark, source_dir, True), out_dir)
 
 
 def create_products(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _write_change(spark, "create_products", "products", changes.create_products(_db(spark, source_dir, True)), out_dir)
+    return _write_change(spark, "create_products", "products", changes.create_products, _db(spark, source_dir, True), out_dir)
 
 
 def create_groupbuys(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _write_change(spark, "create_groupbuys", "groupbuys", changes.create_groupbuys(_db(spark, source_dir, True)), out_dir)
+    return _write_change(spark, "create_groupbuys", "groupbuys", changes.create_groupbuys, _db(spark, source_dir, True), out_dir)
 
 
 def create_orders(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _write_change(spark, "create_orders", "member_orders", changes.create_orders(_db(spark, source_dir, True)), out_dir)
+    return _write_change(spark, "create_orders", "member_orders", changes.create_orders, _db(spark, source_dir, True), out_dir)
 
 
 def delete_orders(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _write_change(spark, "delete_orders", "member_orders", changes.delete_orders(_db(spark, source_dir, True)), out_dir)
+    return _write_change(spark, "delete_orders", "member_orders", changes.delete_orders, _db(spark, source_dir, True), out_dir)
 
 
 def delete_groupbuys(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _write_change(spark, "delete_groupbuys", "groupbuys", changes.delete_groupbuys(_db(spark, source_dir, True)), out_dir)
+    return _write_change(spark, "delete_groupbuys", "groupbuys", changes.delete_groupbuys, _db(spark, source_dir, True), out_dir)
 
 
 def delete_members(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _write_change(spark, "delete_members", "members", changes.delete_members(_db(spark, source_dir, True)), out_dir)
+    return _write_change(spark, "delete_members", "members", changes.delete_members, _db(spark, source_dir, True), out_dir)
 
 
 def delete_suppliers(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _write_change(spark, "delete_suppliers", "suppliers", changes.delete_suppliers(_db(spark, source_dir, True)), out_dir)
+    return _write_change(spark, "delete_suppliers", "suppliers", changes.delete_suppliers, _db(spark, source_dir, True), out_dir)
 
 
 def delete_products(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _write_change(spark, "delete_products", "products", changes.delete_products(_db(spark, source_dir, True)), out_dir)
+    return _write_change(spark, "delete_products", "products", changes.delete_products, _db(spark, source_dir, True), out_dir)
 
 
 def apply_request_log(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all ten jobs on the same input and write the next version of every entity table.
 
-    Every run writes a new folder: tables first, then all outcome rows, then
-    the summary. A run without a summary did not finish, and readers keep
-    using the previous run's tables, which this job never touches.
+    Every run writes a new folder: the frozen input, all outcome rows, the
+    next tables, then the summary. A run without a summary did not finish, and
+    readers keep using the previous run's tables, which this job never touches.
     """
-    db = _db(spark, source_dir, True)
-    tables, outcomes = changes.apply_request_log(db)
     out = out_dir or workspace.run_dir(spark, "apply_request_log")
-    for table, df in tables.items():
+    # Freeze the input once: every job judges against these same current rows.
+    raw = _db(spark, source_dir, True)
+    load.write_current_tables(raw, f"{out}/input")
+    db = load.open_loaded(spark, f"{out}/input", history=raw)
+    changes.all_outcomes(db).write.parquet(f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    for table, df in changes.next_tables(db, outcomes).items():
         df.write.parquet(f"{out}/tables/{table}")
-    outcomes.write.parquet(f"{out}/outcomes")
-    changes.outcome_summary(spark.read.parquet(f"{out}/outcomes")).write.parquet(f"{out}/summary")
+    changes.outcome_summary(outcomes).write.parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 

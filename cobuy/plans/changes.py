@@ -68,10 +68,11 @@ ORDER_RULES = V.CreateRules(
 )
 
 
-def create_members(db: Database) -> tuple[DataFrame, DataFrame]:
+def create_members(db: Database, outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Member sign-ups; accepted ones become active members."""
     cand = V.submissions(db.requests, "create", "member")
-    outcomes = V.judge_creates(cand, _keys(db, "members"), MEMBER_RULES)
+    if outcomes is None:
+        outcomes = V.judge_creates(cand, _keys(db, "members"), MEMBER_RULES)
     rows = V.accepted_submissions(cand, outcomes).select(
         F.col("entity_id").alias("member_id"),
         F.col("name").alias("member_name"),
@@ -83,10 +84,11 @@ def create_members(db: Database) -> tuple[DataFrame, DataFrame]:
     return db.members.unionByName(_typed(rows, "members")), outcomes
 
 
-def create_suppliers(db: Database) -> tuple[DataFrame, DataFrame]:
+def create_suppliers(db: Database, outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Supplier registrations; accepted ones become active suppliers."""
     cand = V.submissions(db.requests, "create", "supplier")
-    outcomes = V.judge_creates(cand, _keys(db, "suppliers"), SUPPLIER_RULES)
+    if outcomes is None:
+        outcomes = V.judge_creates(cand, _keys(db, "suppliers"), SUPPLIER_RULES)
     rows = V.accepted_submissions(cand, outcomes).select(
         F.col("entity_id").alias("supplier_id"),
         F.col("name").alias("supplier_name"),
@@ -103,10 +105,11 @@ def product_eligibility(db: Database, cand: DataFrame) -> DataFrame:
     return _active_at([F.col("s_status") == "active"], s)
 
 
-def create_products(db: Database) -> tuple[DataFrame, DataFrame]:
+def create_products(db: Database, outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Submitted products of active suppliers; accepted ones become active products."""
     cand = V.submissions(db.requests, "create", "product")
-    outcomes = V.judge_creates(cand, _keys(db, "products"), PRODUCT_RULES, product_eligibility(db, cand))
+    if outcomes is None:
+        outcomes = V.judge_creates(cand, _keys(db, "products"), PRODUCT_RULES, product_eligibility(db, cand))
     rows = V.accepted_submissions(cand, outcomes).select(
         F.col("entity_id").alias("product_id"),
         F.col("parent_id").alias("supplier_id"),
@@ -132,10 +135,11 @@ def groupbuy_eligibility(db: Database, cand: DataFrame) -> DataFrame:
     )
 
 
-def create_groupbuys(db: Database) -> tuple[DataFrame, DataFrame]:
+def create_groupbuys(db: Database, outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Submitted group-buys; accepted ones become active group-buys."""
     cand = V.submissions(db.requests, "create", "groupbuy")
-    outcomes = V.judge_creates(cand, _keys(db, "groupbuys"), GROUPBUY_RULES, groupbuy_eligibility(db, cand))
+    if outcomes is None:
+        outcomes = V.judge_creates(cand, _keys(db, "groupbuys"), GROUPBUY_RULES, groupbuy_eligibility(db, cand))
     rows = V.accepted_submissions(cand, outcomes).select(
         F.col("entity_id").alias("groupbuy_id"),
         F.col("parent_id").alias("product_id"),
@@ -185,45 +189,51 @@ def order_rows(accepted: DataFrame) -> DataFrame:
     return _typed(rows, "member_orders")
 
 
-def create_orders(db: Database) -> tuple[DataFrame, DataFrame]:
+def create_orders(db: Database, outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Submitted orders judged against group-buy and buyer as they stood; accepted ones become pending."""
     cand = V.submissions(db.requests, "create", "member_order")
-    outcomes = V.judge_creates(cand, _keys(db, "member_orders"), ORDER_RULES, order_eligibility(db, cand))
+    if outcomes is None:
+        outcomes = V.judge_creates(cand, _keys(db, "member_orders"), ORDER_RULES, order_eligibility(db, cand))
     return db.orders.unionByName(order_rows(V.accepted_submissions(cand, outcomes))), outcomes
 
 
-def _delete(db: Database, entity: str, status: str, references: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+def _delete(
+    db: Database, entity: str, status: str, references: list[DataFrame], outcomes: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
     table = ENTITY_TABLE[entity]
     key = ENTITY_TABLES[table].key
-    keys = V.requested_keys(db.requests, entity, key)
     current = db.current(table)
-    outcomes = V.judge_deletes(keys, current, key, status, references)
+    if outcomes is None:
+        keys = V.requested_keys(db.requests, entity, key)
+        outcomes = V.judge_deletes(keys, current, key, status, references)
     return V.without_deleted(current, outcomes, key), outcomes
 
 
-def delete_orders(db: Database) -> tuple[DataFrame, DataFrame]:
+def delete_orders(db: Database, outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Pending orders with no payment or delivery row of any status are removed."""
-    return _delete(db, "member_order", "pending", [db.payments.select("order_id"), db.fulfillments.select("order_id")])
+    refs = [db.payments.select("order_id"), db.fulfillments.select("order_id")]
+    return _delete(db, "member_order", "pending", refs, outcomes)
 
 
-def delete_groupbuys(db: Database) -> tuple[DataFrame, DataFrame]:
+def delete_groupbuys(db: Database, outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Active group-buys with no current order of any status are removed."""
-    return _delete(db, "groupbuy", "active", [db.orders.select("groupbuy_id")])
+    return _delete(db, "groupbuy", "active", [db.orders.select("groupbuy_id")], outcomes)
 
 
-def delete_members(db: Database) -> tuple[DataFrame, DataFrame]:
+def delete_members(db: Database, outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Inactive members who neither ordered nor organized are removed."""
-    return _delete(db, "member", "inactive", [db.orders.select("member_id"), db.groupbuys.select("organizer_id")])
+    refs = [db.orders.select("member_id"), db.groupbuys.select("organizer_id")]
+    return _delete(db, "member", "inactive", refs, outcomes)
 
 
-def delete_suppliers(db: Database) -> tuple[DataFrame, DataFrame]:
+def delete_suppliers(db: Database, outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Inactive suppliers with no current product are removed."""
-    return _delete(db, "supplier", "inactive", [db.products.select("supplier_id")])
+    return _delete(db, "supplier", "inactive", [db.products.select("supplier_id")], outcomes)
 
 
-def delete_products(db: Database) -> tuple[DataFrame, DataFrame]:
+def delete_products(db: Database, outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Inactive products that no current group-buy offers are removed."""
-    return _delete(db, "product", "inactive", [db.groupbuys.select("product_id")])
+    return _delete(db, "product", "inactive", [db.groupbuys.select("product_id")], outcomes)
 
 
 CREATES = {
@@ -242,26 +252,20 @@ DELETES = {
 }
 
 
-def apply_request_log(db: Database) -> tuple[dict[str, DataFrame], DataFrame]:
-    """All ten create and delete jobs against the same input.
+def all_outcomes(db: Database) -> DataFrame:
+    """Every outcome row of the ten create and delete jobs, judged against the same input.
 
-    Returns the next version of each entity table (current rows minus deleted
-    keys plus accepted creates; the two sets are disjoint because a create
-    needs a new key and a delete an existing one) and every outcome row as
-    (op, entity, request_id, entity_id, outcome); request_id is null for deletes.
+    Columns (op, entity, request_id, entity_id, outcome); request_id is null for deletes.
     """
-    tables: dict[str, DataFrame] = {}
-    outcome_parts = []
+    parts = []
     for entity, table in ENTITY_TABLE.items():
         key = ENTITY_TABLES[table].key
-        created, c_out = CREATES[entity](db)
+        _, c_out = CREATES[entity](db)
         _, d_out = DELETES[entity](db)
-        gone = d_out.filter(F.col("outcome") == V.DELETED).select(key)
-        tables[table] = created.join(gone, key, "left_anti")
-        outcome_parts.append(
+        parts.append(
             c_out.select(F.lit("create").alias("op"), F.lit(entity).alias("entity"), "request_id", F.col(key).alias("entity_id"), "outcome")
         )
-        outcome_parts.append(
+        parts.append(
             d_out.select(
                 F.lit("delete").alias("op"),
                 F.lit(entity).alias("entity"),
@@ -270,10 +274,34 @@ def apply_request_log(db: Database) -> tuple[dict[str, DataFrame], DataFrame]:
                 "outcome",
             )
         )
-    outcomes = outcome_parts[0]
-    for part in outcome_parts[1:]:
-        outcomes = outcomes.unionByName(part)
-    return tables, outcomes
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def next_tables(db: Database, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """Next version of each entity table from judged outcomes (as from :func:`all_outcomes`).
+
+    Current rows minus deleted keys plus accepted creates; the two sets are
+    disjoint because a create needs a new key and a delete an existing one.
+    """
+    tables = {}
+    for entity, table in ENTITY_TABLE.items():
+        key = ENTITY_TABLES[table].key
+        mine = outcomes.filter(F.col("entity") == entity)
+        c_out = mine.filter(F.col("op") == "create").select("request_id", F.col("entity_id").alias(key), "outcome")
+        d_out = mine.filter(F.col("op") == "delete").select(F.col("entity_id").alias(key), "outcome")
+        created, _ = CREATES[entity](db, c_out)
+        gone = d_out.filter(F.col("outcome") == V.DELETED).select(key)
+        tables[table] = created.join(gone, key, "left_anti")
+    return tables
+
+
+def apply_request_log(db: Database) -> tuple[dict[str, DataFrame], DataFrame]:
+    """All ten create and delete jobs against the same input: (next tables, outcome rows)."""
+    outcomes = all_outcomes(db)
+    return next_tables(db, outcomes), outcomes
 
 
 def outcome_summary(outcomes: DataFrame) -> DataFrame:

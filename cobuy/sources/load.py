@@ -94,18 +94,30 @@ def load_tables(db: Database, root: str) -> DataFrame:
     computed from the raw exports and written last.
     """
     spark = db.history["members"].sparkSession
-    for name in ENTITY_TABLES:
-        db.current(name).write.mode("overwrite").parquet(f"{root}/tables/{name}")
+    write_current_tables(db, root)
     table_audit(db).write.mode("overwrite").parquet(f"{root}/audit")
     return spark.read.parquet(f"{root}/audit")
 
 
-def open_loaded(spark: SparkSession, root: str) -> Database:
-    """A Database over tables written by :func:`load_tables`."""
+def write_current_tables(db: Database, root: str) -> None:
+    """Write the current rows of every entity table to ``root/tables/<name>``."""
+    for name in ENTITY_TABLES:
+        db.current(name).write.mode("overwrite").parquet(f"{root}/tables/{name}")
+
+
+def open_loaded(spark: SparkSession, root: str, history: Database | None = None) -> Database:
+    """A Database over tables written by :func:`load_tables`.
+
+    With ``history``, the written tables serve as its current rows while the
+    version history (needed for checks as of a past moment) stays that of
+    ``history``.
+    """
     frames = {
         name: spark.read.schema(spec.schema).parquet(f"{root}/tables/{name}") for name, spec in ENTITY_TABLES.items()
     }
-    return Database.from_frames(frames)
+    if history is None:
+        return Database.from_frames(frames)
+    return Database(history=history.history, requests_log=history.requests_log, _current=dict(frames))
 
 
 def _audit_sql(name: str) -> str:
