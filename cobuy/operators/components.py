@@ -1,13 +1,17 @@
 """Connected components of an edge list by iterative min-label propagation.
 
 Every node starts with its own id as label; each round, every node takes the
-smallest label among itself and its neighbours. The round is one join of the
-edges with the labels and one aggregate (partial before the shuffle), so a hub
+smallest label among itself and its neighbours, then jumps to its label's
+label (pointer jumping, which shortens long chains so that path-like
+components need about log(diameter) rounds instead of diameter rounds). A
+label is always an id of the same component, and at a fixed point labels are
+equal across every edge, so each component ends labelled with its smallest id.
+
+A round is two joins and one aggregate (partial before the shuffle), so a hub
 with a huge number of neighbours is spread over the edge side's partitions and
 pre-reduced before it reaches its own key. Labels are checkpointed to the
 shared checkpoint folder every round to cut the lineage. The loop stops when a
-round changes no label; the number of rounds is bounded by the largest
-component's diameter plus one.
+round changes no label.
 """
 
 from __future__ import annotations
@@ -38,7 +42,13 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
             .unionByName(offers)
             .groupBy("id")
             .agg(F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("previous"))
-        ).checkpoint()
+        )
+        parent = merged.select(F.col("id").alias("label"), F.col("label").alias("__grand"))
+        merged = (
+            merged.join(parent, "label", "left")
+            .select("id", F.least("label", F.coalesce("__grand", "label")).alias("label"), "previous")
+            .checkpoint()
+        )
         changed = merged.filter(F.col("label") < F.col("previous")).limit(1).count()
         labels = merged.select("id", "label")
         if changed == 0:

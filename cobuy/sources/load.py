@@ -63,21 +63,18 @@ def table_audit(db: Database) -> DataFrame:
     parts = []
     for name, spec in ENTITY_TABLES.items():
         raw = db.history[name]
-        per_key = raw.dropDuplicates().groupBy(spec.key).agg(F.count(F.lit(1)).alias("__versions"))
-        key_stats = per_key.agg(
-            F.sum("__versions").alias("distinct_rows"),
-            F.count(F.lit(1)).alias("current_rows"),
-            F.count(F.when(F.col("__versions") > 1, 1)).alias("duplicate_keys"),
+        # Full row -> copies; key -> distinct versions and rows read; table -> totals.
+        per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
+        per_key = per_row.groupBy(spec.key).agg(
+            F.count(F.lit(1)).alias("__versions"), F.sum("__copies").alias("__rows")
         )
-        read = raw.agg(F.count(F.lit(1)).alias("row_count"))
         parts.append(
-            read.crossJoin(key_stats).select(
-                F.lit(name).alias("table_name"),
-                "row_count",
-                (F.col("row_count") - F.coalesce(F.col("distinct_rows"), F.lit(0))).cast("long").alias("repeated_rows"),
-                "current_rows",
-                "duplicate_keys",
-            )
+            per_key.agg(
+                F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("row_count"),
+                F.coalesce(F.sum("__rows") - F.sum("__versions"), F.lit(0)).cast("long").alias("repeated_rows"),
+                F.count(F.lit(1)).alias("current_rows"),
+                F.count(F.when(F.col("__versions") > 1, 1)).alias("duplicate_keys"),
+            ).select(F.lit(name).alias("table_name"), "row_count", "repeated_rows", "current_rows", "duplicate_keys")
         )
     audit = parts[0]
     for p in parts[1:]:
