@@ -89,40 +89,66 @@ FROM c
 """
 
 
+def _first_crossing(buckets: DataFrame, offsets: DataFrame, bucket: str) -> DataFrame:
+    """Per group-buy, the first ``bucket`` whose running live quantity reaches the target.
+
+    ``buckets`` holds (groupbuy_id, bucket, q, n): quantity and order count per
+    bucket; ``offsets`` holds per group-buy the target, start_ts and the
+    quantity and count that precede these buckets. The window runs per
+    group-buy over its buckets only.
+    """
+    w = Window.partitionBy("groupbuy_id").orderBy(bucket).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = Window.partitionBy("groupbuy_id").orderBy(bucket)
+    return (
+        buckets.join(offsets, "groupbuy_id", "inner")
+        .withColumn("qty_through", F.col("qty_before") + F.sum("q").over(w))
+        .withColumn("orders_through", F.col("orders_before") + F.sum("n").over(w))
+        .filter(F.col("qty_through") >= F.col("target_qty"))
+        .withColumn("__r", F.row_number().over(first))
+        .filter(F.col("__r") == 1)
+        .select(
+            "groupbuy_id",
+            bucket,
+            "target_qty",
+            "start_ts",
+            (F.col("qty_through") - F.col("q")).alias("qty_before"),
+            (F.col("orders_through") - F.col("n")).alias("orders_before"),
+        )
+    )
+
+
 def reaching_orders(orders: DataFrame, groupbuys: DataFrame) -> DataFrame:
     """The order with which each group-buy's live quantity first reaches its target.
 
-    Live orders are taken in (order_ts, order_id) order. Two passes keep every
-    window small: daily totals locate the day the target is crossed (a window
-    per group-buy over at most one row per day), then only that day's orders of
-    that group-buy are ranked, offset by the quantity and count before the day.
+    Live orders are taken in (order_ts, order_id) order. The search narrows in
+    three steps so that no window ever holds all orders of a group-buy: live
+    orders are aggregated once per (group-buy, minute); daily sums of those
+    locate the crossing day, the minutes of that day locate the crossing
+    minute, and only that minute's orders are ranked, offset by the quantity
+    and count before it.
     """
-    live = orders.filter(is_live()).select("order_id", "groupbuy_id", "quantity", "order_ts")
-    targets = groupbuys.select("groupbuy_id", "target_qty", "start_ts")
-    daily = (
-        live.groupBy("groupbuy_id", day_of("order_ts").alias("day"))
-        .agg(F.sum(F.col("quantity").cast("long")).alias("day_qty"), F.count(F.lit(1)).alias("day_orders"))
-        .join(targets, "groupbuy_id", "inner")
+    live = (
+        orders.filter(is_live())
+        .select("order_id", "groupbuy_id", F.col("quantity").cast("long").alias("quantity"), "order_ts")
+        .withColumn("minute", F.date_trunc("minute", F.col("order_ts")))
     )
-    wd = Window.partitionBy("groupbuy_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    crossing = (
-        daily.withColumn("qty_through", F.sum("day_qty").over(wd))
-        .withColumn("orders_through", F.sum("day_orders").over(wd))
-        .filter(F.col("qty_through") >= F.col("target_qty"))
-        .withColumn("qty_before", F.col("qty_through") - F.col("day_qty"))
-        .withColumn("orders_before", F.col("orders_through") - F.col("day_orders"))
+    targets = groupbuys.select(
+        "groupbuy_id", "target_qty", "start_ts", F.lit(0).cast("long").alias("qty_before"), F.lit(0).cast("long").alias("orders_before")
     )
-    first_day = Window.partitionBy("groupbuy_id").orderBy("day")
-    crossing = (
-        crossing.withColumn("__r", F.row_number().over(first_day))
-        .filter(F.col("__r") == 1)
-        .select("groupbuy_id", "day", "target_qty", "start_ts", "qty_before", "orders_before")
+    minutes = (
+        live.groupBy("groupbuy_id", "minute")
+        .agg(F.sum("quantity").alias("q"), F.count(F.lit(1)).alias("n"))
+        .withColumn("day", F.to_date("minute"))
     )
-    day_orders = live.withColumn("day", day_of("order_ts")).join(crossing, ["groupbuy_id", "day"], "inner")
-    wo = Window.partitionBy("groupbuy_id", "day").orderBy("order_ts", "order_id")
+    days = minutes.groupBy("groupbuy_id", "day").agg(F.sum("q").alias("q"), F.sum("n").alias("n"))
+    day_hit = _first_crossing(days, targets, "day")
+    day_minutes = minutes.join(day_hit.select("groupbuy_id", "day"), ["groupbuy_id", "day"], "left_semi").drop("day")
+    minute_hit = _first_crossing(day_minutes, day_hit.drop("day"), "minute")
+    rows = live.join(minute_hit, ["groupbuy_id", "minute"], "inner")
+    wo = Window.partitionBy("groupbuy_id").orderBy("order_ts", "order_id")
     wrun = wo.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        day_orders.withColumn("running_qty", F.col("qty_before") + F.sum(F.col("quantity").cast("long")).over(wrun))
+        rows.withColumn("running_qty", F.col("qty_before") + F.sum("quantity").over(wrun))
         .withColumn("position", F.col("orders_before") + F.row_number().over(wo))
         .filter(F.col("running_qty") >= F.col("target_qty"))
     )
