@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cobuy.operators.versions import current_rows
@@ -13,8 +14,8 @@ from cobuy.streaming import requests as sr
 
 def _split_feed(spark, df, folder, column, parts=4, reverse=False):
     """Write ``df`` as ``parts`` files ordered by ``column`` into ``folder``; returns file paths."""
-    ranked = df.withColumn("__part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(
-        F.col(column).desc() if reverse else F.col(column))))
+    order = F.col(column).desc() if reverse else F.col(column)
+    ranked = df.withColumn("__part", F.ntile(parts).over(Window.orderBy(order)))
     paths = []
     for i in range(1, parts + 1):
         path = os.path.join(folder, f"part{i:02d}")
