@@ -416,3 +416,7 @@ def member_communities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def target_reach_forecast(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     return forecast.target_reach_forecast(_db(spark, source_dir), as_of)
+
+
+def organizer_reliability(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    return reports.organizer_reliability(_db(spark, source_dir), as_of)

@@ -521,3 +521,29 @@ SELECT g.groupbuy_id, CAST(coalesce(pe, 0) AS BIGINT) AS pending_orders, CAST(co
        CAST(coalesce(de, 0) AS BIGINT) AS delivered_orders
 FROM {CUR_GROUPBUYS} g LEFT JOIN c ON c.groupbuy_id = g.groupbuy_id
 """
+
+
+def organizer_reliability(db: Database, as_of: dt.datetime) -> DataFrame:
+    """Per organizer, the track record of their ended group-buys at ``as_of``.
+
+    Built on groupbuy_settlement (ended, not cancelled): ended_groupbuys,
+    reached_groupbuys, reach_rate (their ratio), paid_total and refund_due_total.
+    """
+    settled = groupbuy_settlement(db, as_of)
+    return settled.groupBy("organizer_id").agg(
+        F.count(F.lit(1)).alias("ended_groupbuys"),
+        F.count(F.when(F.col("outcome") == "reached", 1)).alias("reached_groupbuys"),
+        (F.count(F.when(F.col("outcome") == "reached", 1)) / F.count(F.lit(1))).alias("reach_rate"),
+        F.sum("paid_amount").cast(MONEY_SUM).alias("paid_total"),
+        F.sum("refund_due").cast(MONEY_SUM).alias("refund_due_total"),
+    )
+
+
+ORGANIZER_RELIABILITY_SQL = f"""
+SELECT organizer_id, CAST(count(*) AS BIGINT) AS ended_groupbuys,
+       CAST(count(*) FILTER (WHERE outcome = 'reached') AS BIGINT) AS reached_groupbuys,
+       count(*) FILTER (WHERE outcome = 'reached') / count(*) AS reach_rate,
+       CAST(sum(paid_amount) AS DECIMAL(22,2)) AS paid_total,
+       CAST(sum(refund_due) AS DECIMAL(22,2)) AS refund_due_total
+FROM ({GROUPBUY_SETTLEMENT_SQL}) GROUP BY organizer_id
+"""

@@ -45,6 +45,7 @@ READS = {
     "orders_outside_window": reports.ORDERS_OUTSIDE_WINDOW_SQL,
     "daily_order_volume": reports.DAILY_ORDER_VOLUME_SQL,
     "order_funnel": reports.ORDER_FUNNEL_SQL,
+    "organizer_reliability": reports.ORGANIZER_RELIABILITY_SQL,
     "order_state_as_of": history.ORDER_STATE_AS_OF_SQL,
     "order_status_transitions": history.ORDER_STATUS_TRANSITIONS_SQL,
     "daily_progress": history.DAILY_PROGRESS_SQL,
