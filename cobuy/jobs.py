@@ -20,6 +20,7 @@ from cobuy.sources import incremental, load
 from cobuy.sources.exports import read_export
 from cobuy.sources.schemas import ENTITY_TABLES, MEMBER_ORDERS
 from cobuy.streaming import orders as stream_orders
+from cobuy.streaming import progress as stream_progress
 from cobuy.streaming import requests as stream_requests
 from cobuy.plans.database import Database
 
@@ -392,8 +393,7 @@ def stream_order_upsert(spark: SparkSession, source_dir: str, out_dir: str | Non
 def stream_groupbuy_progress(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or workspace.run_dir(spark, "stream_groupbuy_progress")
     feed = stream_orders.read_feed(spark, source_dir, "member_orders.parquet")
-    stream_orders.progress_stream(feed, _db(spark, source_dir).groupbuys, out).awaitTermination()
-    return stream_orders.read_result(spark, out, "progress", stream_orders.PROGRESS_SCHEMA)
+    return stream_progress.run_progress(feed, _db(spark, source_dir).groupbuys, out)
 
 
 def stream_target_alerts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

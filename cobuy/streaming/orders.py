@@ -1,11 +1,12 @@
-"""Streaming jobs over the order feed: current-order upsert, live progress and target alerts.
+"""Streaming jobs over the order feed: current-order upsert and target alerts.
 
 The feed is read with ``readStream`` over Parquet files as they land. Every
 micro-batch is merged into the current-order snapshot by latest
 ``updated_ts`` per order, which is order-independent and idempotent: a late
 version older than the stored one and an exact repeat change nothing, and
-replaying a batch after a restart gives the same table. Progress and alert
-tables are recomputed from the merged orders after each batch.
+replaying a batch after a restart gives the same table. The alert table is
+recomputed from the merged orders after each batch; live progress is
+maintained incrementally in :mod:`cobuy.streaming.progress`.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cobuy.operators.versions import latest_per_key
 from cobuy.plans.history import reaching_orders
-from cobuy.plans.member import live_order_totals, progress_of
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
@@ -89,18 +89,6 @@ def order_upsert_stream(feed: DataFrame, out_dir: str, available_now: bool = Tru
     return _run(feed, handle, f"{out_dir}/_checkpoint", available_now)
 
 
-def progress_stream(feed: DataFrame, groupbuys: DataFrame, out_dir: str, available_now: bool = True):
-    """Start the live progress stream over current ``groupbuys`` (a static table)."""
-    orders = SnapshotStore(f"{out_dir}/orders", MEMBER_ORDERS)
-    progress = SnapshotStore(f"{out_dir}/progress", PROGRESS_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        current = merge_into_orders(orders, batch, batch_id)
-        progress.commit(progress_of(groupbuys, live_order_totals(current)), batch_id)
-
-    return _run(feed, handle, f"{out_dir}/_checkpoint", available_now)
-
-
 def alert_stream(feed: DataFrame, groupbuys: DataFrame, out_dir: str, available_now: bool = True):
     """Start the target alert stream: one alert row per group-buy whose live orders reach target."""
     orders = SnapshotStore(f"{out_dir}/orders", MEMBER_ORDERS)

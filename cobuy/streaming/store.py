@@ -37,6 +37,28 @@ class SnapshotStore:
             return None
         return top[0]["path"] if top else None
 
+    def path_before(self, spark: SparkSession, batch_id: int) -> str | None:
+        """Path of the latest snapshot committed by a batch before ``batch_id``."""
+        try:
+            top = (
+                spark.read.schema(COMMITS)
+                .parquet(f"{self.root}/_commits")
+                .filter(F.col("batch_id") < batch_id)
+                .orderBy(F.col("batch_id").desc())
+                .limit(1)
+                .collect()
+            )
+        except AnalysisException:
+            return None
+        return top[0]["path"] if top else None
+
+    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The snapshot a replayed or new ``batch_id`` must build on (empty if none)."""
+        path = self.path_before(spark, batch_id)
+        if path is None:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(path)
+
     def read(self, spark: SparkSession) -> DataFrame | None:
         path = self.latest_path(spark)
         return None if path is None else spark.read.schema(self.schema).parquet(path)

@@ -9,6 +9,7 @@ from cobuy.plans.database import Database
 from cobuy.sources.exports import read_export
 from cobuy.sources.schemas import MEMBER_ORDERS
 from cobuy.streaming import orders as so
+from cobuy.streaming import progress as sp
 from cobuy.streaming import requests as sr
 
 
@@ -49,18 +50,29 @@ def test_upsert_stream_survives_restart_and_late_rows(spark, odd, scratch_dir):
     assert got.exceptAll(want).count() == 0
 
 
-def test_progress_and_alert_streams_equal_batch(spark, odd, scratch_dir):
+def test_incremental_progress_survives_restart_and_equals_batch(spark, odd, scratch_dir):
     orders = read_export(spark, odd, "member_orders")
-    staged = _split_feed(spark, orders, f"{scratch_dir}/staged", "ingest_ts", parts=3)
+    staged = _split_feed(spark, orders, f"{scratch_dir}/staged", "ingest_ts", parts=3, reverse=True)
     feed = f"{scratch_dir}/feed"
-    for p in staged:
-        _land(spark, p, feed, os.path.basename(p), MEMBER_ORDERS)
     db = Database.from_exports(spark, odd)
     out = f"{scratch_dir}/progress"
-    so.progress_stream(so.read_feed(spark, feed, "*.parquet"), db.groupbuys, out).awaitTermination()
-    got = so.read_result(spark, out, "progress", so.PROGRESS_SCHEMA)
+    _land(spark, staged[0], feed, "a", MEMBER_ORDERS)
+    sp.run_progress(so.read_feed(spark, feed, "*.parquet"), db.groupbuys, out)
+    for i, p in enumerate(staged[1:]):
+        _land(spark, p, feed, f"b{i}", MEMBER_ORDERS)
+    _land(spark, staged[0], feed, "repeat", MEMBER_ORDERS)  # a re-delivered file changes nothing
+    got = sp.run_progress(so.read_feed(spark, feed, "*.parquet"), db.groupbuys, out)
     want = member.groupbuy_progress(db)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_alert_stream_equals_batch(spark, odd, scratch_dir):
+    orders = read_export(spark, odd, "member_orders")
+    staged = _split_feed(spark, orders, f"{scratch_dir}/staged", "ingest_ts", parts=3)
+    feed = f"{scratch_dir}/feed"
+    for p in staged:
+        _land(spark, p, feed, os.path.basename(p), MEMBER_ORDERS)
+    db = Database.from_exports(spark, odd)
     out2 = f"{scratch_dir}/alerts"
     so.alert_stream(so.read_feed(spark, feed, "*.parquet"), db.groupbuys, out2).awaitTermination()
     got2 = so.read_result(spark, out2, "alerts", so.ALERT_SCHEMA)
