@@ -18,7 +18,7 @@ from cobuy.operators.versions import current_rows
 from cobuy.plans import admin, changes, forecast, history, member, organizer, reports, roles
 from cobuy.sources import incremental, load
 from cobuy.sources.exports import read_export
-from cobuy.sources.schemas import ENTITY_TABLES, MEMBER_ORDERS
+from cobuy.sources.schemas import ENTITY_TABLES
 from cobuy.streaming import orders as stream_orders
 from cobuy.streaming import progress as stream_progress
 from cobuy.streaming import requests as stream_requests
@@ -387,7 +387,7 @@ def stream_order_upsert(spark: SparkSession, source_dir: str, out_dir: str | Non
     out = out_dir or workspace.run_dir(spark, "stream_order_upsert")
     feed = stream_orders.read_feed(spark, source_dir, "member_orders.parquet")
     stream_orders.order_upsert_stream(feed, out).awaitTermination()
-    return stream_orders.read_result(spark, out, "orders", MEMBER_ORDERS)
+    return stream_orders.current_orders(spark, stream_orders.order_store(out))
 
 
 def stream_groupbuy_progress(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ maintained incrementally in :mod:`cobuy.streaming.progress`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cobuy.operators.versions import latest_per_key
 from cobuy.plans.history import reaching_orders
@@ -27,7 +28,7 @@ from pyspark.sql.types import (
 )
 
 from cobuy.sources.schemas import MEMBER_ORDERS
-from cobuy.streaming.store import SnapshotStore
+from cobuy.streaming.store import PartitionedSnapshotStore, SnapshotStore
 
 PROGRESS_SCHEMA = StructType(
     [
@@ -65,12 +66,36 @@ def read_feed(spark: SparkSession, feed_dir: str, pattern: str = "*.parquet", fi
     )
 
 
-def merge_into_orders(store: SnapshotStore, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Merge one batch of order versions into the current-order snapshot and commit it."""
+ORDER_DAY = "order_day"
+
+
+def order_store(out_dir: str) -> PartitionedSnapshotStore:
+    """The current-order table, kept per calendar day of order_ts.
+
+    Order versions cluster in time (confirmations and cancellations follow the
+    order within days), so a micro-batch touches few days and rewrites only
+    those. Readers also pick the latest version per order across days, which
+    keeps the table right even if an order's order_ts changed between versions.
+    """
+    return PartitionedSnapshotStore(f"{out_dir}/orders", MEMBER_ORDERS, ORDER_DAY)
+
+
+def merge_into_orders(store: PartitionedSnapshotStore, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Merge one batch of order versions into the touched days of the current-order table."""
     spark = batch.sparkSession
-    merged = latest_per_key(store.read_or_empty(spark).unionByName(batch.select(*MEMBER_ORDERS.fieldNames())), "order_id")
-    path = store.commit(merged, batch_id)
-    return spark.read.schema(MEMBER_ORDERS).parquet(path)
+    rows = batch.select(*MEMBER_ORDERS.fieldNames()).withColumn(ORDER_DAY, F.to_date("order_ts").cast("string"))
+    rows.persist()
+    try:
+        days = [r[0] for r in rows.select(ORDER_DAY).distinct().collect()]
+        stored = store.read_parts(spark, days).withColumn(ORDER_DAY, F.to_date("order_ts").cast("string"))
+        store.commit(latest_per_key(stored.unionByName(rows), "order_id"), batch_id, days)
+    finally:
+        rows.unpersist()
+    return current_orders(spark, store)
+
+
+def current_orders(spark: SparkSession, store: PartitionedSnapshotStore) -> DataFrame:
+    return latest_per_key(store.read_all(spark), "order_id")
 
 
 def _run(feed: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -81,7 +106,7 @@ def _run(feed: DataFrame, handler, checkpoint: str, available_now: bool = True):
 
 def order_upsert_stream(feed: DataFrame, out_dir: str, available_now: bool = True):
     """Start the upsert stream; the current-order table lives in ``out_dir/orders``."""
-    orders = SnapshotStore(f"{out_dir}/orders", MEMBER_ORDERS)
+    orders = order_store(out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_into_orders(orders, batch, batch_id)
@@ -91,7 +116,7 @@ def order_upsert_stream(feed: DataFrame, out_dir: str, available_now: bool = Tru
 
 def alert_stream(feed: DataFrame, groupbuys: DataFrame, out_dir: str, available_now: bool = True):
     """Start the target alert stream: one alert row per group-buy whose live orders reach target."""
-    orders = SnapshotStore(f"{out_dir}/orders", MEMBER_ORDERS)
+    orders = order_store(out_dir)
     alerts = SnapshotStore(f"{out_dir}/alerts", ALERT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

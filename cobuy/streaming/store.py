@@ -75,3 +75,62 @@ class SnapshotStore:
             f"{self.root}/_commits"
         )
         return path
+
+
+PART_COMMITS = StructType(
+    [StructField("batch_id", LongType()), StructField("part", StringType()), StructField("path", StringType())]
+)
+
+
+class PartitionedSnapshotStore:
+    """Snapshots kept per partition, so a micro-batch rewrites only the partitions it touches.
+
+    Each commit row names (batch_id, partition value, path); the table is the
+    latest committed path of every partition. A batch reads the current files
+    of the partitions it touches, merges, writes those partitions to a fresh
+    folder and commits one row per partition; untouched partitions keep their
+    files. A replayed batch re-merges into its own committed output, which is
+    harmless when the merge is idempotent.
+    """
+
+    def __init__(self, root: str, schema: StructType, part_col: str):
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.part_col = part_col
+
+    def latest_paths(self, spark: SparkSession) -> dict[str, str]:
+        try:
+            rows = (
+                spark.read.schema(PART_COMMITS)
+                .parquet(f"{self.root}/_commits")
+                .groupBy("part")
+                .agg(F.max_by("path", "batch_id").alias("path"))
+                .collect()
+            )
+        except AnalysisException:
+            return {}
+        return {r["part"]: r["path"] for r in rows}
+
+    def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def read_parts(self, spark: SparkSession, parts: list[str]) -> DataFrame:
+        latest = self.latest_paths(spark)
+        return self._read(spark, [latest[p] for p in parts if p in latest])
+
+    def read_all(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, list(self.latest_paths(spark).values()))
+
+    def commit(self, df: DataFrame, batch_id: int, parts: list[str]) -> None:
+        """Write ``df`` (rows of ``parts`` only, with the partition column) and commit those parts."""
+        spark = df.sparkSession
+        path = f"{self.root}/snapshots/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        # Rebalance on the partition column: one file per partition and task group,
+        # and adaptive execution splits a partition holding a large share of rows.
+        out = df.select(*cols, F.col(self.part_col).cast("string").alias(self.part_col))
+        out.hint("rebalance", self.part_col).write.partitionBy(self.part_col).parquet(path)
+        rows = [(int(batch_id), p, f"{path}/{self.part_col}={p}") for p in parts]
+        spark.createDataFrame(rows, PART_COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")

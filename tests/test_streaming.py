@@ -44,7 +44,9 @@ def test_upsert_stream_survives_restart_and_late_rows(spark, odd, scratch_dir):
     # A repeated file of already-seen rows changes nothing.
     _land(spark, staged[0], feed, "repeat", MEMBER_ORDERS)
     so.order_upsert_stream(so.read_feed(spark, feed, "*.parquet"), out).awaitTermination()
-    got = so.read_result(spark, out, "orders", MEMBER_ORDERS)
+    got = so.current_orders(spark, so.order_store(out))
+    days = so.order_store(out).latest_paths(spark)
+    assert len(days) == orders.select(F.to_date("order_ts")).distinct().count()
     want = current_rows(orders, "order_id")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
