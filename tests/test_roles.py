@@ -40,3 +40,14 @@ def test_organizer_datasets_hold_only_their_rows(spark, sf001, scratch_dir):
     assert sum(v[1] for v in m.values()) == organizer.groupbuy_orders(db).count()
     one = spark.read.parquet(f"{scratch_dir}/summary/organizer_id=1")
     assert one.count() == m[1][0]
+
+
+def test_build_database_rerun_gives_same_manifest_and_data(spark, sf001, scratch_dir):
+    from cobuy import jobs
+
+    first = sorted(tuple(r) for r in jobs.build_database(spark, sf001, out_dir=scratch_dir).collect())
+    second = sorted(tuple(r) for r in jobs.build_database(spark, sf001, out_dir=scratch_dir).collect())
+    assert first == second and len(first) == 21
+    assert {r[0] for r in first} == {"member", "organizer", "admin"}
+    for role, view, count in first:
+        assert spark.read.parquet(f"{scratch_dir}/published/{role}/{view}").count() == count
