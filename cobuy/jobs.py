@@ -285,8 +285,8 @@ def apply_request_log(spark: SparkSession, source_dir: str, out_dir: str | None
     db = load.open_loaded(spark, f"{out}/input", history=raw)
     changes.all_outcomes(db).write.parquet(f"{out}/outcomes")
     outcomes = spark.read.parquet(f"{out}/outcomes")
-    for table, df in changes.next_tables(db, outcomes).items():
-        df.write.parquet(f"{out}/tables/{table}")
+    tables = changes.next_tables(db, outcomes)
+    workspace.run_all([lambda t=t: tables[t].write.parquet(f"{out}/tables/{t}") for t in tables])
     changes.outcome_summary(outcomes).write.parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 

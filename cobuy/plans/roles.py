@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cobuy.plans import admin, member, organizer
 from cobuy.plans.database import Database
+from cobuy.workspace import run_all
 
 ROLE_PREFIX = {"v_m_": "member", "v_o_": "organizer", "v_a_": "admin"}
 
@@ -129,8 +130,7 @@ def publish_role(db: Database, role: str, as_of: dt.datetime, root: str) -> Data
     spark = db.history["members"].sparkSession
     views = build_views(db, as_of)
     names = views_of(role)
-    for name in names:
-        views[name].write.mode("overwrite").parquet(f"{root}/{role}/{name}")
+    run_all([lambda n=n: views[n].write.mode("overwrite").parquet(f"{root}/{role}/{n}") for n in names])
     manifest = _count_rows(
         spark,
         [(n, spark.read.parquet(f"{root}/{role}/{n}")) for n in names],

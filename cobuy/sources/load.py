@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cobuy.plans.database import Database
 from cobuy.sources.schemas import ENTITY_TABLES
+from cobuy.workspace import run_all
 
 AUDIT_COLUMNS = ["table_name", "row_count", "repeated_rows", "current_rows", "duplicate_keys", "orphan_rows"]
 
@@ -20,10 +21,14 @@ AUDIT_COLUMNS = ["table_name", "row_count", "repeated_rows", "current_rows", "du
 def create_tables(spark: SparkSession, root: str) -> dict[str, str]:
     """Declare the seven entity tables as empty typed Parquet datasets under ``root``."""
     paths = {}
-    for name, spec in ENTITY_TABLES.items():
-        path = f"{root}/{name}"
-        spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(path)
-        paths[name] = path
+    for name in ENTITY_TABLES:
+        paths[name] = f"{root}/{name}"
+    run_all(
+        [
+            lambda n=n: spark.createDataFrame([], ENTITY_TABLES[n].schema).write.mode("overwrite").parquet(paths[n])
+            for n in ENTITY_TABLES
+        ]
+    )
     return paths
 
 
@@ -98,8 +103,9 @@ def load_tables(db: Database, root: str) -> DataFrame:
 
 def write_current_tables(db: Database, root: str) -> None:
     """Write the current rows of every entity table to ``root/tables/<name>``."""
-    for name in ENTITY_TABLES:
-        db.current(name).write.mode("overwrite").parquet(f"{root}/tables/{name}")
+    run_all(
+        [lambda n=n: db.current(n).write.mode("overwrite").parquet(f"{root}/tables/{n}") for n in ENTITY_TABLES]
+    )
 
 
 def open_loaded(spark: SparkSession, root: str, history: Database | None = None) -> Database:

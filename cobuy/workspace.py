@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{base}/cobuy/_checkpoints")
     return base
+
+
+def run_all(actions, max_parallel: int = 4) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent jobs.
+
+    Spark schedules jobs submitted from several driver threads side by side, so
+    many small writes keep the cluster busy instead of running one by one.
+    Errors are raised after all actions finish.
+    """
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
