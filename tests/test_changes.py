@@ -8,6 +8,7 @@ def outcomes(df, key):
     return {r["request_id"]: (r[key], r["outcome"]) for r in df.collect()}
 
 
+# Submissions below are made up for the test.
 ORDER_REQUESTS = [
     req(1, "create", "member_order", 100, 1, 1, quantity=2, amount=D("20.00"), status="pending"),
     req(1, "create", "member_order", 100, 1, 1, quantity=2, amount=D("20.00"), status="pending"),  # re-sent
