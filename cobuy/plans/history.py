@@ -11,6 +11,7 @@ from cobuy.functions.expressions import day_of, is_live, month_start, progress_p
 from cobuy.operators.versions import distinct_versions, rows_as_of
 from cobuy.plans.database import Database
 from cobuy.plans.oracle import CUR_GROUPBUYS, CUR_ORDERS
+from cobuy.workspace import ensure_checkpoint_dir
 
 
 
@@ -135,10 +136,13 @@ def reaching_orders(orders: DataFrame, groupbuys: DataFrame) -> DataFrame:
     targets = groupbuys.select(
         "groupbuy_id", "target_qty", "start_ts", F.lit(0).cast("long").alias("qty_before"), F.lit(0).cast("long").alias("orders_before")
     )
+    # Materialized once: both the day and the minute search read it.
+    ensure_checkpoint_dir(orders.sparkSession)
     minutes = (
         live.groupBy("groupbuy_id", "minute")
         .agg(F.sum("quantity").alias("q"), F.count(F.lit(1)).alias("n"))
         .withColumn("day", F.to_date("minute"))
+        .checkpoint()
     )
     days = minutes.groupBy("groupbuy_id", "day").agg(F.sum("q").alias("q"), F.sum("n").alias("n"))
     day_hit = _first_crossing(days, targets, "day")
