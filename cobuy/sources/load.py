@@ -97,7 +97,8 @@ def load_tables(db: Database, root: str) -> DataFrame:
     """
     spark = db.history["members"].sparkSession
     write_current_tables(db, root)
-    table_audit(db).write.mode("overwrite").parquet(f"{root}/audit")
+    # Orphans are checked on the written current tables; counts come from the raw exports.
+    table_audit(open_loaded(spark, root, history=db)).write.mode("overwrite").parquet(f"{root}/audit")
     return spark.read.parquet(f"{root}/audit")
 
 
