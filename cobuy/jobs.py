@@ -306,11 +306,13 @@ def quarantine_rows(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 
 def register_views(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    return roles.register_views(_db(spark, source_dir), as_of)
+    """Register the 21 views over current rows materialized once, and count each view's rows."""
+    return roles.register_views(_db(spark, source_dir).materialized(), as_of)
 
 
 def sql_surface(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    return roles.sql_surface(_db(spark, source_dir), as_of)
+    """Run the 23 statements over views of current rows materialized once."""
+    return roles.sql_surface(_db(spark, source_dir).materialized(), as_of)
 
 
 def publish_role(
