@@ -4,9 +4,9 @@ The feed is read with ``readStream`` over Parquet files as they land. Every
 micro-batch is merged into the current-order snapshot by latest
 ``updated_ts`` per order, which is order-independent and idempotent: a late
 version older than the stored one and an exact repeat change nothing, and
-replaying a batch after a restart gives the same table. The alert table is
-recomputed from the merged orders after each batch; live progress is
-maintained incrementally in :mod:`cobuy.streaming.progress`.
+replaying a batch after a restart gives the same table. Alerts are
+recomputed after each batch for the group-buys the batch touches; live
+progress is maintained incrementally in :mod:`cobuy.streaming.progress`.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def order_store(out_dir: str) -> PartitionedSnapshotStore:
     return PartitionedSnapshotStore(f"{out_dir}/orders", MEMBER_ORDERS, ORDER_DAY)
 
 
-def merge_into_orders(store: PartitionedSnapshotStore, batch: DataFrame, batch_id: int) -> DataFrame:
+def merge_into_orders(store: PartitionedSnapshotStore, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of order versions into the touched days of the current-order table."""
     spark = batch.sparkSession
     rows = batch.select(*MEMBER_ORDERS.fieldNames()).withColumn(ORDER_DAY, F.to_date("order_ts").cast("string"))
@@ -91,7 +91,6 @@ def merge_into_orders(store: PartitionedSnapshotStore, batch: DataFrame, batch_i
         store.commit(latest_per_key(stored.unionByName(rows), "order_id"), batch_id, days)
     finally:
         rows.unpersist()
-    return current_orders(spark, store)
 
 
 def current_orders(spark: SparkSession, store: PartitionedSnapshotStore) -> DataFrame:
@@ -115,13 +114,31 @@ def order_upsert_stream(feed: DataFrame, out_dir: str, available_now: bool = Tru
 
 
 def alert_stream(feed: DataFrame, groupbuys: DataFrame, out_dir: str, available_now: bool = True):
-    """Start the target alert stream: one alert row per group-buy whose live orders reach target."""
+    """Start the target alert stream: one alert row per group-buy whose live orders reach target.
+
+    Each batch recomputes alerts only for the group-buys it touches (those of
+    its order versions, and the earlier group-buy of any order that moved);
+    the stored orders are filtered to those group-buys before they are
+    deduplicated, and every other group-buy keeps its alert from the snapshot
+    committed before this batch id, so a replayed batch cannot drift.
+    """
     orders = order_store(out_dir)
     alerts = SnapshotStore(f"{out_dir}/alerts", ALERT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = merge_into_orders(orders, batch, batch_id)
-        alerts.commit(reaching_orders(current, groupbuys), batch_id)
+        spark = batch.sparkSession
+        keys = batch.select("order_id", "groupbuy_id").persist()
+        try:
+            merge_into_orders(orders, batch, batch_id)
+            stored = orders.read_all(spark)
+            moved_from = stored.join(keys.select("order_id").distinct(), "order_id", "left_semi").select("groupbuy_id")
+            touched = keys.select("groupbuy_id").unionByName(moved_from).distinct()
+            rows = latest_per_key(stored.join(touched, "groupbuy_id", "left_semi"), "order_id")
+            fresh = reaching_orders(rows, groupbuys.join(touched, "groupbuy_id", "left_semi"))
+            kept = alerts.read_before(spark, batch_id).join(touched, "groupbuy_id", "left_anti")
+            alerts.commit(kept.unionByName(fresh.select(*ALERT_SCHEMA.fieldNames())), batch_id)
+        finally:
+            keys.unpersist()
 
     return _run(feed, handle, f"{out_dir}/_checkpoint", available_now)
 

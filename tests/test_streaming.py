@@ -68,14 +68,17 @@ def test_incremental_progress_survives_restart_and_equals_batch(spark, odd, scra
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_alert_stream_equals_batch(spark, odd, scratch_dir):
+def test_alert_stream_survives_restart_and_equals_batch(spark, odd, scratch_dir):
     orders = read_export(spark, odd, "member_orders")
     staged = _split_feed(spark, orders, f"{scratch_dir}/staged", "ingest_ts", parts=3)
     feed = f"{scratch_dir}/feed"
-    for p in staged:
-        _land(spark, p, feed, os.path.basename(p), MEMBER_ORDERS)
     db = Database.from_exports(spark, odd)
     out2 = f"{scratch_dir}/alerts"
+    for p in staged[:2]:
+        _land(spark, p, feed, os.path.basename(p), MEMBER_ORDERS)
+    so.alert_stream(so.read_feed(spark, feed, "*.parquet"), db.groupbuys, out2).awaitTermination()
+    _land(spark, staged[2], feed, os.path.basename(staged[2]), MEMBER_ORDERS)
+    _land(spark, staged[0], feed, "repeat", MEMBER_ORDERS)  # a re-delivered file changes nothing
     so.alert_stream(so.read_feed(spark, feed, "*.parquet"), db.groupbuys, out2).awaitTermination()
     got2 = so.read_result(spark, out2, "alerts", so.ALERT_SCHEMA)
     want2 = history.target_reached_time(db)
