@@ -1,10 +1,11 @@
 """Streaming judgement of order submissions from the request feed.
 
 Each micro-batch adds its create-order submissions to the snapshot of all
-submissions seen so far (a re-sent request_id is kept once) and judges them
-first come, first served against static group-buy and member history, so the
-outcome of every submission depends only on the submissions, not on how they
-were split into batches. The outcome snapshot and the accepted pending orders
+submissions seen so far (a re-sent request_id is kept once). Only submissions
+proposing a key that the batch also proposes can change outcome, so those are
+judged again, first come, first served against static group-buy and member
+history, and every other outcome is kept; the outcome of every submission
+depends only on the submissions, not on how they were split into batches. The outcome snapshot and the accepted pending orders
 are committed per batch; a restart resumes from the stream checkpoint and a
 replayed batch commits an equal snapshot.
 """
@@ -43,12 +44,22 @@ def create_orders_stream(feed: DataFrame, db: Database, out_dir: str, available_
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = V.submissions(batch, "create", "member_order").select(*REQUESTS.fieldNames())
-        all_subs = seen.read_or_empty(spark).unionByName(new).dropDuplicates(["request_id"])
-        path = seen.commit(all_subs, batch_id)
-        subs = spark.read.schema(REQUESTS).parquet(path)
-        judged = judge_orders_first_come(db, subs)
-        out_path = outcomes.commit(judged, batch_id)
+        before = seen.read_before(spark, batch_id)
+        new = (
+            V.submissions(batch, "create", "member_order")
+            .select(*REQUESTS.fieldNames())
+            .join(before.select("request_id"), "request_id", "left_anti")
+        )
+        subs_path = seen.commit(before.unionByName(new), batch_id)
+        subs = spark.read.schema(REQUESTS).parquet(subs_path)
+        # Only submissions proposing a key the batch also proposes can change outcome.
+        proposed = new.select("entity_id").filter(F.col("entity_id").isNotNull()).distinct()
+        affected = subs.join(proposed, "entity_id", "left_semi").unionByName(
+            new.filter(F.col("entity_id").isNull())
+        )
+        judged = judge_orders_first_come(db, affected)
+        kept = outcomes.read_before(spark, batch_id).join(affected.select("request_id"), "request_id", "left_anti")
+        out_path = outcomes.commit(kept.unionByName(judged), batch_id)
         ok = spark.read.schema(OUTCOME_SCHEMA).parquet(out_path).filter(F.col("outcome") == V.ACCEPTED)
         appended.commit(order_rows(subs.join(ok.select("request_id"), "request_id", "left_semi")), batch_id)
 
