@@ -17,12 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cobuy.llm.tables import document_key, table
+from cobuy.llm.tables import document_key, small, stored, table
 from cobuy.workspace import run_dir
 
 WINDOW = 13
-#: Word lists up to this many rows are sent to all executors; larger ones are joined by a shuffle.
-BROADCAST_WORDS = 200_000
 
 
 def words(text: Column) -> Column:
@@ -30,16 +28,6 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"), "")
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its size, counted now, allows it."""
-    return F.broadcast(df) if df.count() <= BROADCAST_WORDS else df
-
-
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def phrase_windows(items: DataFrame, width: int = WINDOW) -> DataFrame:
     """Windows of the items (item_id, text): ``item_id`` and ``phrase``, an array of words."""
     cut = items.select(F.col("item_id").cast("string"), words(F.col("text")).alias("w")).where(F.size("w") > 0)
@@ -58,8 +46,8 @@ def anchor_windows(docs: DataFrame, windows: DataFrame, path: str) -> DataFrame:
 
     Windows with a word that the corpus lacks can't occur and are left out.
     """
-    terms = _stored(windows.select(F.explode("phrase").alias("word")).distinct(), f"{path}/terms")
-    counts = _stored(corpus_words(docs).select("word").join(_small(terms), "word").groupBy("word").count(), f"{path}/counts")
+    terms = stored(windows.select(F.explode("phrase").alias("word")).distinct(), f"{path}/terms")
+    counts = stored(corpus_words(docs).select("word").join(small(terms), "word").groupBy("word").count(), f"{path}/counts")
     each = windows.select("item_id", "phrase", F.posexplode("phrase").alias("offset", "word")).join(counts, "word", "left")
     best = each.groupBy("item_id", "phrase").agg(
         F.min(F.struct("count", "word", "offset")).alias("rarest"), F.count(F.when(F.col("count").isNull(), 1)).alias("n_absent")
@@ -70,9 +58,9 @@ def anchor_windows(docs: DataFrame, windows: DataFrame, path: str) -> DataFrame:
 def build_postings(docs: DataFrame, terms: DataFrame, path: str, width: int = WINDOW) -> DataFrame:
     """Store the index: each occurrence of the terms with up to ``width - 1`` words on either side."""
     side = width - 1
-    hits = corpus_words(docs).join(_small(terms), "word")
+    hits = corpus_words(docs).join(small(terms), "word")
     around = F.expr(f"slice(w, greatest(position - {side}, 0) + 1, least(position, {side}) + {width})")
-    return _stored(
+    return stored(
         hits.select("word", "key_id", "key_text", "position", F.least("position", F.lit(side)).alias("n_before"), around.alias("around")), path
     )
 
@@ -98,11 +86,11 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     A document is contaminated if at least one in twenty of its words is hit.
     """
     path = run_dir(docs.sparkSession, "phrase_index")
-    windows = _stored(phrase_windows(items), f"{path}/windows")
-    anchored = _stored(anchor_windows(docs, windows, path), f"{path}/anchors")
-    terms = _stored(anchored.select("word").distinct(), f"{path}/anchor_words")
+    windows = stored(phrase_windows(items), f"{path}/windows")
+    anchored = stored(anchor_windows(docs, windows, path), f"{path}/anchors")
+    terms = stored(anchored.select("word").distinct(), f"{path}/anchor_words")
     matches = exact_matches(build_postings(docs, terms, f"{path}/postings"), anchored)
-    found = _stored(matches.distinct(), f"{path}/matches")
+    found = stored(matches.distinct(), f"{path}/matches")
     key = ["key_id", "key_text"]
     # A word is counted by the last occurrence that begins at or before it: runs are merged without listing words.
     spans = found.groupBy(*key, "start").agg(F.max("length").alias("length"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,3 +36,37 @@ def map_texts(docs: DataFrame, measure: Callable[[list[str | None]], list[tuple]
 
     schema = ", ".join(f"{f} long" for f in ["doc_id", *fields])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+
+
+#: Tables up to this many rows are sent to all executors; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 200_000
+
+
+def small(df: DataFrame) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if its size, counted now, allows it."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and go on from the files."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def sum_arrays(rows: DataFrame, parts: int = 16) -> np.ndarray | None:
+    """Sum of equally long arrays of 64-bit integers in the binary column ``data``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for data in batch.column(0):
+                counts = np.frombuffer(data.as_buffer(), np.int64)
+                total = counts.copy() if total is None else total + counts
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["data"])
+
+    total = None
+    for row in rows.select("data").repartition(parts).mapInArrow(add, "data binary").toLocalIterator():
+        counts = np.frombuffer(row.data, np.int64)
+        total = counts if total is None else total + counts
+    return total
