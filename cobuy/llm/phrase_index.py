@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cobuy.llm.tables import document_key, small, stored, table
+from cobuy.llm.tables import document_key, keyed, small, stored, table
 from cobuy.workspace import run_dir
 
 WINDOW = 13
@@ -107,6 +107,12 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are not contaminated."""
+    bad = contamination(docs, items).where("contaminated").select(F.col("key_id").alias("_key_id"), F.col("key_text").alias("_key_text"))
+    return keyed(docs).join(bad.distinct(), ["_key_id", "_key_text"], "left_anti").select(*docs.columns)
+
+
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document judged against the benchmark, with a digest of the items it holds."""
     judged = contamination(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))

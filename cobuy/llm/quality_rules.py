@@ -65,10 +65,10 @@ def measure_text(text: str | None) -> tuple[int, ...]:
     return len(words), chars, symbols, len(lines), len(lines) - len(set(lines)), repeated_phrase_words(words)
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """The ledger: ``doc_id``, the measurements and ``fail_bits`` for every row of ``docs``."""
+def measure(docs: DataFrame, whole: bool = False) -> DataFrame:
+    """The ledger: ``doc_id``, or with ``whole`` the row, the measurements and ``fail_bits`` for every row of ``docs``."""
     bits = " + ".join(f"CASE WHEN {rule} THEN {1 << i}L ELSE 0L END" for i, rule in enumerate(RULES.values()))
-    return map_texts(docs, lambda texts: [measure_text(t) for t in texts], MEASURES).withColumn("fail_bits", F.expr(bits))
+    return map_texts(docs, lambda texts: [measure_text(t) for t in texts], MEASURES, whole).withColumn("fail_bits", F.expr(bits))
 
 
 def policy_mask(policy: str) -> int:
@@ -80,6 +80,11 @@ def passes(policy: str):
     return F.col("fail_bits").bitwiseAND(F.lit(policy_mask(policy)).cast("long")) == 0
 
 
+def passing_documents(docs: DataFrame, policy: str) -> DataFrame:
+    """The rows of ``docs`` that a policy keeps."""
+    return measure(docs, whole=True).where(passes(policy)).select("document.*")
+
+
 def ablations(ledger: DataFrame, policy: str) -> DataFrame:
     """Per rule of a policy: documents failing it, and those only it rejects (kept without the rule)."""
     mask = policy_mask(policy)

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.llm.tables import document_key, small, stored, sum_arrays, table
+from cobuy.llm.tables import document_key, keyed, small, stored, sum_arrays, table
 from cobuy.llm.text_hashes import mixed, word_hashes
 from cobuy.operators.components import connected_components
 from cobuy.workspace import run_dir
@@ -168,6 +168,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without those that resemble another: the first of each group stays."""
+    heads = similar_groups(docs).where("first_of_group").select(F.col("key_id").alias("_key_id"), F.col("key_text").alias("_key_text"))
+    key = ["_key_id", "_key_text"]
+    return keyed(docs).join(heads, key, "left_semi").dropDuplicates(key).select(*docs.columns)
+
+
 def grouped_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the smallest id that it is linked to, directly or through others."""
     return similar_groups(table(spark, source_dir, "documents")).select("doc_id", "n_shingles", "component_id")

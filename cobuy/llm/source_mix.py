@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cobuy.llm.tables import document_key, table
+from cobuy.llm.tables import document_key, keyed, table
 from cobuy.workspace import run_dir
 
 MAX_REPEATS = 3
@@ -135,11 +135,11 @@ def plan_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them, repeats included, by shard and shuffled within each."""
     mix = plan_mix(docs)[1]
-    keyed = docs.select("*", *[k.alias(f"_{n}") for n, k in zip(("key_id", "key_text"), document_key(), strict=True)])
-    rows = keyed.join(mix, (F.col("_key_id") == F.col("key_id")) & (F.col("_key_text") == F.col("key_text")))
+    mix = mix.select(F.col("key_id").alias("_key_id"), F.col("key_text").alias("_key_text"), F.col("shard").alias("_shard"), F.col("place").alias("_place"))
+    rows = keyed(docs).join(mix, ["_key_id", "_key_text"])
     # Places are spread evenly over 64-bit numbers: their high bits cut a shard into pieces that tasks can hold.
-    rows = rows.repartitionByRange("shard", "place").sortWithinPartitions("shard", "place")
-    return rows.select(*[docs[c] for c in docs.columns])
+    rows = rows.repartitionByRange("_shard", "_place").sortWithinPartitions("_shard", "_place")
+    return rows.select(*docs.columns)
 
 
 def mix_shares(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -25,17 +26,28 @@ def document_key() -> list[Column]:
     ]
 
 
-def map_texts(docs: DataFrame, measure: Callable[[list[str | None]], list[tuple]], fields: list[str]) -> DataFrame:
-    """``doc_id`` with whole-number ``fields`` that ``measure`` finds for the texts of a batch."""
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with their keys in ``_key_id`` and ``_key_text``, names that its own columns won't have."""
+    return docs.select("*", *[k.alias(f"_{n}") for n, k in zip(("key_id", "key_text"), document_key(), strict=True)])
+
+
+def map_texts(docs: DataFrame, measure: Callable[[list[str | None]], list[tuple]], fields: list[str], whole: bool = False) -> DataFrame:
+    """``doc_id`` with whole-number ``fields`` that ``measure`` finds for the texts of a batch.
+
+    With ``whole``, the row itself stands in the column ``document`` instead of
+    its id, so that its columns, whatever their names, stay apart from the fields.
+    """
+    first = F.struct(*docs.columns).alias("document") if whole else F.col("doc_id").cast("long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = measure(batch.column(1).to_pylist())
             columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] or [pa.array([], pa.int64()) for _ in fields]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", *fields])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[batch.schema.names[0], *fields])
 
-    schema = ", ".join(f"{f} long" for f in ["doc_id", *fields])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    rows = docs.select(first, F.col("text").cast("string"))
+    schema = StructType([rows.schema[0], *[StructField(f, LongType()) for f in fields]])
+    return rows.mapInArrow(run, schema)
 
 
 #: Tables up to this many rows are sent to all executors; larger ones are joined by a shuffle.
