@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.llm.tables import document_key, stored, table
-from cobuy.llm.text_hashes import BYTES, powers, prefix_sums, spans
+from cobuy.llm.text_hashes import BASE, INVERSE, mixed, powers, prefix_sums, spans
 from cobuy.workspace import run_dir
 
 LENGTH = 400
@@ -44,7 +44,8 @@ def samples(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         return none, none, none, none
     sums = prefix_sums(raw)
     places = np.arange(len(raw) - LENGTH + SPREAD)
-    least = (spans(sums, places, places + GRAM) & ~np.uint64(0xFFFFFFFF)) | places.astype(np.uint64)
+    grams = (sums[GRAM : GRAM + len(places)] - sums[: len(places)]) * powers(INVERSE, len(places))
+    least = (mixed(grams) & ~np.uint64(0xFFFFFFFF)) | places.astype(np.uint64)
     width = 1
     while width < SPREAD:  # the minimum of ever wider runs of places
         step = min(width, SPREAD - width)
@@ -96,12 +97,12 @@ def repeated_starts(bucket: pa.Table) -> pa.Table:
     where = [np.arange(a, b + 1) for a, b in zip(first, last, strict=True)]
     hashes = []
     for b, a, starts in zip(befores, afters, where, strict=True):
-        sums = prefix_sums(np.frombuffer(b + a, np.uint8), BYTES)
+        sums = prefix_sums(np.frombuffer(b + a, np.uint8))
         begin = starts + len(b)
         hashes.append(spans(sums, begin, begin + SPREAD - 1))
     rows = np.repeat(np.arange(len(where)), [len(w) for w in where])
     starts = np.concatenate(where)
-    keys = np.concatenate(hashes) ^ (starts.astype(np.uint64) * powers(0x9E3779B97F4A7C15, 2)[1])
+    keys = np.concatenate(hashes) ^ (starts.astype(np.uint64) * np.uint64(BASE))
     groups = np.unique(keys, return_inverse=True)[1]
     twice = np.bincount(groups, weights=copies[rows])[groups] > 1
     ends = np.cumsum([len(w) for w in where])[:-1]

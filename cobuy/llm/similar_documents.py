@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.llm.tables import document_key, keyed, small, stored, sum_arrays, table
-from cobuy.llm.text_hashes import mixed, word_hashes
+from cobuy.llm.text_hashes import distinct, mixed, word_hashes
 from cobuy.operators.components import connected_components
 from cobuy.workspace import run_dir
 
@@ -49,8 +49,9 @@ def shingles(text: str | None) -> np.ndarray:
     width = min(SHINGLE, len(words))
     total = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
-        total = total * STEP + words[i : len(words) - width + 1 + i]
-    return np.unique(mixed(total))
+        total *= STEP
+        total += words[i : len(words) - width + 1 + i]
+    return distinct(mixed(total))
 
 
 def cells(found: np.ndarray) -> np.ndarray:
@@ -63,8 +64,8 @@ def shingle_counts(docs: DataFrame, path: str) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(counts, cells(shingles(text)), 1)
+            found = [cells(shingles(text)) for text in batch.column(0).to_pylist()]
+            counts += np.bincount(np.concatenate(found), minlength=len(counts)) if found else 0
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], names=["data"])
 
     total = sum_arrays(stored(docs.select("text").mapInArrow(run, "data binary"), path))
