@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,16 @@ from cobuy.sources.schemas import MONEY_SUM
 LIVE_EXCLUDED_STATUS = "cancelled"
 
 
+def moment(at: dt.datetime | str) -> Column:
+    """A constant time without zone, the same whatever the session's and the process's zones are."""
+    return F.lit(at if isinstance(at, str) else at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one time without zone to another, as a clock without summer time counts them."""
+    return F.timestamp_diff("MICROSECOND", start, end)
+
+
 def is_live(status: str | Column = "status") -> Column:
     """An order counts towards progress and money totals unless it is cancelled."""
     c = F.col(status) if isinstance(status, str) else status

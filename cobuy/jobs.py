@@ -359,8 +359,10 @@ def _merge_job(spark: SparkSession, source_dir: str, table: str, cut: dt.datetim
     before, after = merge.split_by_arrival(history_df, cut)
     merged = merge.merge_latest(current_rows(before, key), after, key)
     out = out_dir or workspace.run_dir(spark, f"merge_{table}")
-    merged.write.parquet(f"{out}/{table}")
-    return spark.read.parquet(f"{out}/{table}")
+    merged.write.parquet(f"{out}/{table}_changes")
+    report = spark.read.parquet(f"{out}/{table}_changes")
+    report.drop("change").write.parquet(f"{out}/{table}")  # the base of the next merge
+    return report
 
 
 def merge_order_updates(spark: SparkSession, source_dir: str, cut: dt.datetime = MERGE_CUT, out_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cobuy.workspace import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(id, component_id) for every node of ``edges``; component_id is the smallest id in it."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     )
     nodes = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = links.join(labels.withColumnRenamed("id", "a"), "a").select(F.col("b").alias("id"), "label", F.lit(False).alias("own"))
         merged = (
             labels.withColumn("own", F.lit(True))
@@ -53,7 +53,6 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         labels = merged.select("id", "label")
         if changed == 0:
             return labels.select("id", F.col("label").alias("component_id"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def with_component_sizes(components: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobuy.functions.expressions import moment
 from cobuy.operators.versions import latest_per_key
 
 INSERTED = "inserted"
@@ -45,7 +46,7 @@ def merge_latest(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 def split_by_arrival(history: DataFrame, cut) -> tuple[DataFrame, DataFrame]:
     """Rows that arrived before ``cut`` and the rows that arrived at or after it."""
-    at = F.lit(cut).cast("timestamp_ntz")
+    at = moment(cut)
     return history.filter(F.col("ingest_ts") < at), history.filter(F.col("ingest_ts") >= at)
 
 

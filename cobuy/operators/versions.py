@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cobuy.functions.expressions import moment
+
 _RANK = "__version_rank"
 
 
@@ -36,7 +38,7 @@ def rows_as_of(df: DataFrame, key: str, at: Column | str) -> DataFrame:
 
     Keys whose first version is after ``at`` are absent.
     """
-    at_col = F.lit(at).cast("timestamp_ntz") if isinstance(at, str) else at
+    at_col = moment(at) if isinstance(at, str) else at
     return current_rows(df.filter(F.col("updated_ts") <= at_col), key)
 
 

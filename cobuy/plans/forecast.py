@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cobuy.functions.expressions import day_of, is_live
+from cobuy.functions.expressions import day_of, is_live, micros_between, moment
 from cobuy.plans.database import Database
 
 FEATURES = ["elapsed_frac", "progress", "pace", "log_orders"]
@@ -32,7 +32,7 @@ TRAINING_FRACTIONS = [0.25, 0.5, 0.75]
 
 
 def _seconds(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp")) / F.lit(1e6)
+    return micros_between(moment("1970-01-01 00:00:00"), ts) / F.lit(1e6)
 
 
 def daily_totals(db: Database) -> DataFrame:
@@ -69,7 +69,7 @@ def snapshot_features(snapshots: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def training_set(db: Database, as_of: dt.datetime, daily: DataFrame) -> DataFrame:
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = moment(as_of)
     ended = db.groupbuys.filter((F.col("end_ts") <= at) & (F.col("status") != "cancelled"))
     totals = daily.groupBy("groupbuy_id").agg(F.sum("day_qty").alias("final_qty"))
     labelled = ended.join(totals, "groupbuy_id", "left").withColumn(
@@ -80,13 +80,13 @@ def training_set(db: Database, as_of: dt.datetime, daily: DataFrame) -> DataFram
         "groupbuy_id", "start_ts", "end_ts", "target_qty", "label",
         F.explode(F.array(*[F.lit(f) for f in TRAINING_FRACTIONS])).alias("frac"),
     ).withColumn(
-        "snapshot_ts", F.timestamp_seconds(_seconds(F.col("start_ts")) + F.col("frac") * span).cast("timestamp_ntz")
+        "snapshot_ts", F.timestamp_add("MICROSECOND", (F.col("frac") * span * 1e6).cast("long"), F.col("start_ts"))
     )
     return snapshot_features(snaps.drop("frac"), daily)
 
 
 def open_set(db: Database, as_of: dt.datetime, daily: DataFrame) -> DataFrame:
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = moment(as_of)
     open_now = db.groupbuys.filter((F.col("status") == "active") & (F.col("start_ts") <= at) & (at < F.col("end_ts")))
     snaps = open_now.select("groupbuy_id", "start_ts", "end_ts", "target_qty", at.alias("snapshot_ts"))
     return snapshot_features(snaps, daily)

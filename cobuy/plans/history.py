@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cobuy.functions.expressions import day_of, is_live, month_start, progress_pct, zero_long
+from cobuy.functions.expressions import day_of, is_live, micros_between, moment, month_start, progress_pct, zero_long
 from cobuy.operators.versions import distinct_versions, rows_as_of
 from cobuy.plans.database import Database
 from cobuy.plans.oracle import CUR_GROUPBUYS, CUR_ORDERS
@@ -17,7 +17,7 @@ from cobuy.workspace import ensure_checkpoint_dir
 
 def order_state_as_of(db: Database, at: dt.datetime) -> DataFrame:
     """Every order's version current at ``at`` (orders first saved later are absent)."""
-    return rows_as_of(db.history["member_orders"], "order_id", F.lit(at).cast("timestamp_ntz"))
+    return rows_as_of(db.history["member_orders"], "order_id", moment(at))
 
 
 ORDER_STATE_AS_OF_SQL = """
@@ -167,7 +167,7 @@ def reaching_orders(orders: DataFrame, groupbuys: DataFrame) -> DataFrame:
             F.col("order_ts").alias("reached_ts"),
             F.col("position").cast("long").alias("orders_to_reach"),
             (
-                (F.unix_micros(F.col("order_ts").cast("timestamp")) - F.unix_micros(F.col("start_ts").cast("timestamp")))
+                micros_between(F.col("start_ts"), F.col("order_ts"))
                 / F.lit(3600.0 * 1e6)
             ).alias("hours_to_reach"),
         )

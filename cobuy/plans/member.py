@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobuy.functions.expressions import is_live, progress_pct, remaining_qty
+from cobuy.functions.expressions import is_live, moment, progress_pct, remaining_qty
 from cobuy.plans.database import Database
 from cobuy.plans.oracle import CUR_GROUPBUYS, CUR_MEMBERS, CUR_ORDERS, CUR_PRODUCTS, CUR_SUPPLIERS
 
@@ -49,7 +49,7 @@ WHERE p.status = 'active'
 
 def is_open(as_of: dt.datetime):
     """Active and inside its window: start_ts <= as_of < end_ts."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = moment(as_of)
     return (F.col("status") == "active") & (F.col("start_ts") <= at) & (at < F.col("end_ts"))
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cobuy.functions.expressions import day_of, is_live, money_sum, month_start, zero_long, zero_money
+from cobuy.functions.expressions import day_of, is_live, moment, money_sum, month_start, zero_long, zero_money
 from cobuy.plans.database import Database
 from cobuy.plans.member import live_order_totals, open_groupbuys, progress_of
 from cobuy.plans.oracle import (
@@ -147,7 +147,7 @@ FROM ({ORGANIZER_TOTALS_SQL}) ORDER BY total_amount DESC, organizer_id ASC LIMIT
 
 def groupbuy_settlement(db: Database, as_of: dt.datetime) -> DataFrame:
     """Ended, non-cancelled group-buys: reached or missed, paid amount and refund due."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = moment(as_of)
     ended = db.groupbuys.filter((F.col("end_ts") <= at) & (F.col("status") != "cancelled"))
     keys = ended.select("groupbuy_id")
     orders = db.orders.join(keys, "groupbuy_id", "left_semi")

@@ -146,8 +146,8 @@ def publish_organizer_datasets(db: Database, root: str) -> DataFrame:
     Both datasets are partitioned by organizer_id, so an organizer's folder
     holds only its rows. The ``rebalance`` hint lets adaptive execution split
     an organizer holding a large share of orders across several writer tasks
-    instead of one. Dynamic partition overwrite makes a rerun replace each
-    organizer's folder. Returns (organizer_id, summary_rows, order_rows) counted
+    instead of one. A rerun replaces the whole dataset, so organizers without
+    rows disappear. Returns (organizer_id, summary_rows, order_rows) counted
     from what was written.
     """
     spark = db.history["members"].sparkSession
@@ -157,7 +157,7 @@ def publish_organizer_datasets(db: Database, root: str) -> DataFrame:
         (
             df.hint("rebalance", "organizer_id")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static")
             .partitionBy("organizer_id")
             .parquet(f"{root}/{name}")
         )

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from cobuy.functions.expressions import moment
 from cobuy.operators.versions import latest_per_key
 
 RUN_LOG = StructType(
@@ -35,7 +36,9 @@ def last_commit(spark: SparkSession, store: str) -> tuple[int, str | None, dt.da
     try:
         log = spark.read.schema(RUN_LOG).parquet(f"{store}/runs")
         top = log.orderBy(F.col("run_no").desc()).limit(1).collect()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0, None, None
     if not top:
         return 0, None, None
@@ -53,9 +56,9 @@ def load_increment(
     run_no, prev_path, loaded_through = last_commit(spark, store)
     rows = history
     if loaded_through is not None:
-        rows = rows.filter(F.col("ingest_ts") > F.lit(loaded_through).cast("timestamp_ntz"))
+        rows = rows.filter(F.col("ingest_ts") >= moment(loaded_through))
     if arrived_before is not None:
-        rows = rows.filter(F.col("ingest_ts") < F.lit(arrived_before).cast("timestamp_ntz"))
+        rows = rows.filter(F.col("ingest_ts") < moment(arrived_before))
     arrived = rows
     if prev_path is not None:
         rows = spark.read.schema(history.schema).parquet(prev_path).unionByName(rows)

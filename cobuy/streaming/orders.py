@@ -55,15 +55,15 @@ ALERT_SCHEMA = StructType(
 
 
 
-def read_feed(spark: SparkSession, feed_dir: str, pattern: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, feed_dir: str, pattern: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
     """The order feed as a stream: Parquet files in ``feed_dir`` matching ``pattern``."""
-    return (
-        spark.readStream.schema(MEMBER_ORDERS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .parquet(feed_dir)
-    )
+    reader = spark.readStream.schema(MEMBER_ORDERS)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if "*" in pattern:  # files that keep arriving, in any subfolder
+        return reader.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").parquet(feed_dir)
+    # One table, whether it is a single file or a folder of part files; braces make the name a pattern, which a stream needs.
+    return reader.parquet(f"{feed_dir}/{{{pattern}}}")
 
 
 ORDER_DAY = "order_day"

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cobuy.functions.expressions import is_live
+from cobuy.functions.expressions import is_live, micros_between, moment
 from cobuy.plans.member import progress_of
 from cobuy.streaming.orders import PROGRESS_SCHEMA
 from cobuy.streaming.store import SnapshotStore
@@ -97,7 +97,7 @@ def order_delta_stream(feed: DataFrame, out_dir: str, available_now: bool = True
         "groupbuy_id",
         "member_id",
         F.col("quantity").cast("long").alias("quantity"),
-        F.unix_micros(F.col("updated_ts").cast("timestamp")).alias("updated_us"),
+        micros_between(moment("1970-01-01 00:00:00"), F.col("updated_ts")).alias("updated_us"),
         is_live().alias("live"),
     )
     deltas = versions.groupBy("order_id").applyInPandasWithState(

@@ -27,14 +27,14 @@ OUTCOME_SCHEMA = StructType(
 )
 
 
-def read_requests(spark: SparkSession, feed_dir: str, pattern: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(REQUESTS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .parquet(feed_dir)
-    )
+def read_requests(spark: SparkSession, feed_dir: str, pattern: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(REQUESTS)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if "*" in pattern:  # files that keep arriving, in any subfolder
+        return reader.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").parquet(feed_dir)
+    # One table, whether it is a single file or a folder of part files; braces make the name a pattern, which a stream needs.
+    return reader.parquet(f"{feed_dir}/{{{pattern}}}")
 
 
 def create_orders_stream(feed: DataFrame, db: Database, out_dir: str, available_now: bool = True):

@@ -33,7 +33,9 @@ class SnapshotStore:
                 .limit(1)
                 .collect()
             )
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return top[0]["path"] if top else None
 
@@ -48,7 +50,9 @@ class SnapshotStore:
                 .limit(1)
                 .collect()
             )
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return top[0]["path"] if top else None
 
@@ -107,9 +111,11 @@ class PartitionedSnapshotStore:
                 .agg(F.max_by("path", "batch_id").alias("path"))
                 .collect()
             )
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
-        return {r["part"]: r["path"] for r in rows}
+        return {r["part"]: r["path"] for r in rows if r["path"]}
 
     def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         if not paths:
@@ -132,5 +138,8 @@ class PartitionedSnapshotStore:
         # and adaptive execution splits a partition holding a large share of rows.
         out = df.select(*cols, F.col(self.part_col).cast("string").alias(self.part_col))
         out.hint("rebalance", self.part_col).write.partitionBy(self.part_col).parquet(path)
-        rows = [(int(batch_id), p, f"{path}/{self.part_col}={p}") for p in parts]
+        layout = StructType([*self.schema.fields, StructField(self.part_col, StringType())])
+        written = {r[0] for r in spark.read.schema(layout).parquet(path).select(self.part_col).distinct().collect()}
+        # A part that has lost all its rows is committed without a path.
+        rows = [(int(batch_id), p, f"{path}/{self.part_col}={p}" if p in written else None) for p in parts]
         spark.createDataFrame(rows, PART_COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")

@@ -99,3 +99,16 @@ def test_stream_create_orders_is_independent_of_arrival(spark, odd, scratch_dir)
     want = changes.judge_orders_first_come(db, cand)
     assert got.count() == cand.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_feed_reads_a_file_and_a_folder_alike(spark, odd, scratch_dir):
+    orders = read_export(spark, odd, "member_orders")
+    orders.repartition(3).write.parquet(f"{scratch_dir}/export/member_orders.parquet")
+    counts = []
+    for number, folder in enumerate((odd, f"{scratch_dir}/export")):
+        seen = []
+        query = so.read_feed(spark, folder, "member_orders.parquet").writeStream.trigger(availableNow=True)
+        query = query.option("checkpointLocation", f"{scratch_dir}/state{number}").foreachBatch(lambda b, _, seen=seen: seen.append(b.count()))
+        query.start().awaitTermination()
+        counts.append(sum(seen))
+    assert counts == [orders.count()] * 2
