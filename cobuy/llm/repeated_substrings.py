@@ -9,7 +9,8 @@ Suffixes are sorted in buckets, one at a time, and only those that can matter:
    out all strings around them; that is most of the corpus.
 3. The strings around equal samples form a bucket. Their 300 common bytes, a tie
    that plain sorting would have to read through, are settled by the sample's
-   rank; what is left to compare are the 100 bytes around it. Buckets hold each
+   rank; what is left to compare are the 100 bytes around it. A bucket takes in
+   several ranks, as many as memory allows, and holds each
    distinct surrounding once, however many copies have it.
 
 Defined results: null and empty texts stay empty; a text under 400 bytes stays
@@ -35,6 +36,7 @@ LENGTH = 400
 SPREAD = 101  # neighbouring places of which one is a sample
 COMMON = LENGTH - SPREAD + 1  # bytes from a sample on that every string around it holds
 GRAM = 8
+BUCKET = 10_000  # surroundings that are sorted at a time, on average
 
 
 def samples(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -91,8 +93,8 @@ def surroundings(texts: DataFrame) -> DataFrame:
 
 
 def repeated_starts(bucket: pa.Table) -> pa.Table:
-    """Of a bucket's strings (by surrounding), the starts, relative to the sample, that occur twice or more."""
-    first, last, copies = (bucket.column(c).to_numpy() for c in ("first", "last", "n"))
+    """Of a bucket's strings (by rank and surrounding), the starts, relative to the sample, that occur twice or more."""
+    first, last, copies, ranks = (bucket.column(c).to_numpy() for c in ("first", "last", "n", "rank"))
     befores, afters = bucket.column("before").to_pylist(), bucket.column("after").to_pylist()
     where = [np.arange(a, b + 1) for a, b in zip(first, last, strict=True)]
     hashes = []
@@ -102,7 +104,7 @@ def repeated_starts(bucket: pa.Table) -> pa.Table:
         hashes.append(spans(sums, begin, begin + SPREAD - 1))
     rows = np.repeat(np.arange(len(where)), [len(w) for w in where])
     starts = np.concatenate(where)
-    keys = np.concatenate(hashes) ^ (starts.astype(np.uint64) * np.uint64(BASE))
+    keys = np.concatenate(hashes) + mixed(ranks.view(np.uint64)[rows] + starts.astype(np.uint64) * np.uint64(BASE))
     groups = np.unique(keys, return_inverse=True)[1]
     twice = np.bincount(groups, weights=copies[rows])[groups] > 1
     ends = np.cumsum([len(w) for w in where])[:-1]
@@ -144,7 +146,8 @@ def remove_repeated_substrings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     context = F.xxhash64("first", "last", "before", "after")
     around = stored(surroundings(texts).withColumn("context", context), f"{path}/surroundings")
     distinct = around.groupBy("rank", "context").agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("first", "last", "before", "after")])
-    starts = distinct.groupBy("rank").applyInArrow(repeated_starts, "context long, rank long, starts array<long>").where("size(starts) > 0")
+    buckets = 1 + around.count() // BUCKET
+    starts = distinct.withColumn("bucket", F.pmod("rank", F.lit(buckets))).groupBy("bucket").applyInArrow(repeated_starts, "context long, rank long, starts array<long>").where("size(starts) > 0")
     found = around.select(*key, "place", "rank", "context").join(starts, ["rank", "context"])
     gone = found.groupBy(*key).agg(F.flatten(F.collect_set(F.expr("transform(starts, s -> s + place)"))).alias("starts"))
     return ranked.drop("ranks"), cut(texts.dropDuplicates(key).join(gone, key))
