@@ -93,7 +93,7 @@ def surroundings(texts: DataFrame) -> DataFrame:
 
 
 def repeated_starts(bucket: pa.Table) -> pa.Table:
-    """Of a bucket's strings (by rank and surrounding), the starts, relative to the sample, that occur twice or more."""
+    """Runs of neighbouring starts, relative to the sample, whose strings occur twice or more in the bucket."""
     first, last, copies, ranks = (bucket.column(c).to_numpy() for c in ("first", "last", "n", "rank"))
     befores, afters = bucket.column("before").to_pylist(), bucket.column("after").to_pylist()
     where = [np.arange(a, b + 1) for a, b in zip(first, last, strict=True)]
@@ -107,23 +107,21 @@ def repeated_starts(bucket: pa.Table) -> pa.Table:
     keys = np.concatenate(hashes) + mixed(ranks.view(np.uint64)[rows] + starts.astype(np.uint64) * np.uint64(BASE))
     groups = np.unique(keys, return_inverse=True)[1]
     twice = np.bincount(groups, weights=copies[rows])[groups] > 1
-    ends = np.cumsum([len(w) for w in where])[:-1]
-    hit = [s[t] for s, t in zip(np.split(starts, ends), np.split(twice, ends), strict=True)]
-    return pa.table({"context": bucket.column("context"), "rank": bucket.column("rank"), "starts": pa.array(hit, pa.list_(pa.int64()))})
+    joined = twice[1:] & twice[:-1] & (rows[1:] == rows[:-1])
+    first_of_run, last_of_run = twice & ~np.append(False, joined), twice & ~np.append(joined, False)
+    owner = bucket.select(["context", "rank"]).take(pa.array(rows[first_of_run]))
+    return owner.append_column("begin", pa.array(starts[first_of_run])).append_column("end", pa.array(starts[last_of_run]))
 
 
 def cut(texts: DataFrame) -> DataFrame:
-    """Remove the strings that begin at ``starts``; say how much went and what is left."""
+    """Remove the strings that begin from ``begins`` to ``ends``; say how much went and what is left."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, spans_cut, left = [], [], []
-            for text, starts in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            for text, begins, ends in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
                 raw = np.frombuffer(text.encode(), np.uint8)
-                edges = np.zeros(len(raw) + 1, np.int64)
-                begins = np.unique(np.array(starts, np.int64))
-                edges[begins] += 1
-                edges[begins + LENGTH] -= 1
+                edges = np.bincount(begins, minlength=len(raw) + 1) - np.bincount(np.add(ends, LENGTH), minlength=len(raw) + 1)
                 gone = np.cumsum(edges)[:-1] > 0
                 removed.append(int(gone.sum()))
                 spans_cut.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
@@ -131,7 +129,7 @@ def cut(texts: DataFrame) -> DataFrame:
             columns = [pa.array(removed, pa.int64()), pa.array(spans_cut, pa.int64()), pa.array(left, pa.binary())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["key_id", "key_text", "n_removed", "n_spans", "kept"])
 
-    return texts.select("key_id", "key_text", "text", "starts").mapInArrow(run, "key_id long, key_text long, n_removed long, n_spans long, kept binary")
+    return texts.select("key_id", "key_text", "text", "runs.begin", "runs.end").mapInArrow(run, "key_id long, key_text long, n_removed long, n_spans long, kept binary")
 
 
 def remove_repeated_substrings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -147,9 +145,10 @@ def remove_repeated_substrings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     around = stored(surroundings(texts).withColumn("context", context), f"{path}/surroundings")
     distinct = around.groupBy("rank", "context").agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("first", "last", "before", "after")])
     buckets = 1 + around.count() // BUCKET
-    starts = distinct.withColumn("bucket", F.pmod("rank", F.lit(buckets))).groupBy("bucket").applyInArrow(repeated_starts, "context long, rank long, starts array<long>").where("size(starts) > 0")
-    found = around.select(*key, "place", "rank", "context").join(starts, ["rank", "context"])
-    gone = found.groupBy(*key).agg(F.flatten(F.collect_set(F.expr("transform(starts, s -> s + place)"))).alias("starts"))
+    runs = distinct.withColumn("bucket", F.pmod("rank", F.lit(buckets))).groupBy("bucket").applyInArrow(repeated_starts, "context long, rank long, begin long, end long")
+    found = around.select(*key, "place", "rank", "context").join(runs, ["rank", "context"])
+    run = F.struct((F.col("place") + F.col("begin")).alias("begin"), (F.col("place") + F.col("end")).alias("end"))
+    gone = found.groupBy(*key).agg(F.collect_set(run).alias("runs"))
     return ranked.drop("ranks"), cut(texts.dropDuplicates(key).join(gone, key))
 
 
