@@ -105,3 +105,16 @@ def test_amount_quantiles_rank_within_one_percent(spark, sf01):
             # Some rank among the tied values lies within 0.01 n of p n.
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
     assert {r.month for r in q.collect()} == {r.month for r in live.select("month").distinct().collect()}
+
+
+def test_forecast_features_ignore_what_happens_later(spark, sf01):
+    at = dt.datetime(2026, 12, 15)
+    db = Database.from_exports(spark, sf01)
+    late = F.lit("2026-12-20 00:00:00").cast("timestamp_ntz")
+    live = db.orders.where((F.col("status") != "cancelled") & (F.col("order_ts") < F.lit("2026-12-15").cast("timestamp_ntz")))
+    cancelled = live.withColumns({"status": F.lit("cancelled"), "updated_ts": late})
+    placed = live.withColumns({"order_id": -F.col("order_id"), "order_ts": late, "updated_ts": late})
+    history = db.history | {"member_orders": db.history["member_orders"].unionByName(cancelled).unionByName(placed)}
+    changed = Database.from_frames(history)
+    features = lambda d: sorted(map(tuple, forecast.open_set(d, at, forecast.daily_changes(d)).collect()))
+    assert features(db) == features(changed)
