@@ -5,14 +5,16 @@ are similar enough share a shingle among the first quarter of each, so only
 those are listed in the inverted index.
 
 1. Equal sets are one class from the start.
-2. Each index list compares its sets with one of them, and what is similar is
-   joined into components.
+2. Each index list compares its sets with its most central one, and what is
+   similar is joined into components. Central is the set that has most of its
+   listed shingles in common with others: of many copies, the least altered.
 3. Sets of one component already have their answer and are skipped. Other pairs
    of a list are compared, save those at positions so late in their sets that
    too few shingles follow.
 
-Before two texts are compared in full, bit sketches give a lower bound of how
-many shingles differ, which rules out most pairs. No pair that could be similar
+Bit sketches give a lower bound of how many shingles differ. A short one rules
+out most pairs of a list before they become rows, a longer one most of the
+others before texts are compared in full. No pair that could be similar
 is left out. The order comes from counts in a table of fixed size; it affects
 the length of the lists, not the result.
 
@@ -38,6 +40,7 @@ from cobuy.workspace import run_dir
 
 SHINGLE = 5
 CELL_BITS = 18  # size of the count table that orders shingles
+MARKS = 8  # 64-bit numbers in the short sketch
 STEP = np.uint64(0xA0761D6478BD642F)
 
 
@@ -78,6 +81,12 @@ def sketch(found: np.ndarray) -> bytes:
     return np.packbits(np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).tobytes()
 
 
+def marks(found: np.ndarray) -> np.ndarray:
+    """The short sketch: the same number of cells for every set, as 64-bit integers."""
+    cell = (found & np.uint64(64 * MARKS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(cell, minlength=64 * MARKS) & 1).view(np.int64)
+
+
 def least_difference(a: bytes, b: bytes) -> int:
     """A lower bound of the number of shingles that only one of two sets has."""
     x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
@@ -87,11 +96,11 @@ def least_difference(a: bytes, b: bytes) -> int:
 
 
 def shingle_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Per row of ``docs``: its keys, ``set_id``, size, sketch and the shingles to be listed, rare ones first."""
+    """Per row of ``docs``: its keys, ``set_id``, size, sketches and the shingles to be listed, rare ones first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, sketches, listed = [], [], [], []
+            ids, sizes, sketches, short, listed = [], [], [], [], []
             for text in batch.column(3).to_pylist():
                 found = shingles(text)
                 n = len(found)
@@ -100,12 +109,13 @@ def shingle_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 ids.append(int(mixed(np.array([mixed(found ^ STEP).sum() + np.uint64(n)], np.uint64)).view(np.int64)[0]))
                 sizes.append(n)
                 sketches.append(sketch(found))
+                short.append(marks(found))
                 listed.append(found[order].view(np.int64))
-            columns = [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), pa.array(listed, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], names=["doc_id", "key_id", "key_text", "set_id", "n", "sketch", "listed"])
+            columns = [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (short, listed))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], names=["doc_id", "key_id", "key_text", "set_id", "n", "sketch", "marks", "listed"])
 
     rows = docs.select(F.col("doc_id").cast("long"), *document_key(), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, key_id long, key_text long, set_id long, n long, sketch binary, listed array<long>")
+    return rows.mapInArrow(run, "doc_id long, key_id long, key_text long, set_id long, n long, sketch binary, marks array<long>, listed array<long>")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, path: str) -> DataFrame:
@@ -147,20 +157,25 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     path = run_dir(docs.sparkSession, "similar_documents")
     sets = stored(shingle_sets(docs, shingle_counts(docs, f"{path}/counts")), f"{path}/sets")
     index = sets.select("set_id", "n", F.posexplode("listed").alias("position", "shingle"))
-    lists = index.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a < last").drop("last")
+    lists = index.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).where("x < y").select("shingle")
     shared = stored(index.join(lists, "shingle").dropDuplicates(["shingle", "set_id"]), f"{path}/shared")
-    first = similar_pairs(shared.where("set_id != a").select("a", F.col("set_id").alias("b")).distinct(), sets, docs, f"{path}/first")
+    weighed = shared.join(shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("n_shared")), "set_id")
+    central = weighed.groupBy("shingle").agg(F.max(F.struct("n_shared", "set_id"))["set_id"].alias("a"))
+    stars = shared.join(central, "shingle").where("set_id != a").select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b"))
+    first = similar_pairs(stars.distinct(), sets, docs, f"{path}/first")
     known = stored(connected_components(first, "a", "b"), f"{path}/known")
     placed = shared.join(known.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component_id", F.coalesce("component_id", "set_id"))
     open_lists = placed.groupBy("shingle").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x < y").select("shingle")
     rest = stored(placed.join(open_lists, "shingle").select("shingle", "set_id", "n", "position", "component_id"), f"{path}/rest")
     # Similar sets share 3/7 of their summed sizes at least, all of it from their first common shingle on.
     fits = "l.set_id < r.set_id AND l.component_id != r.component_id AND 7 * (least(l.n - l.position, r.n - r.position)) >= 3 * (l.n + r.n)"
-    others = rest.alias("l").join(rest.alias("r"), "shingle").where(fits).selectExpr("l.set_id AS a", "r.set_id AS b").distinct()
+    differ = " + ".join(f"bit_count(l.marks[{i}] ^ r.marks[{i}])" for i in range(MARKS))
+    marked = rest.join(sets.groupBy("set_id").agg(F.first("marks").alias("marks")), "set_id")
+    others = marked.alias("l").join(marked.alias("r"), "shingle").where(f"{fits} AND 7 * ({differ}) <= l.n + r.n").selectExpr("l.set_id AS a", "r.set_id AS b").distinct()
     second = similar_pairs(others, sets, docs, f"{path}/second")
     groups = stored(connected_components(first.unionByName(second), "a", "b"), f"{path}/groups")
     alone = F.when(F.col("n") == 0, F.struct("key_id", "key_text")).otherwise(F.struct(F.lit(0).cast("long").alias("key_id"), F.coalesce("component_id", "set_id").alias("key_text")))
-    rows = sets.drop("sketch", "listed").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+    rows = sets.drop("sketch", "marks", "listed").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     rows = rows.select("doc_id", "key_id", "key_text", "n", alone.alias("component"), (F.col("n") == 0).alias("empty"))
     named = rows.groupBy("component", "empty").agg(F.min("doc_id").alias("component_id"), F.min(F.struct("key_id", "key_text")).alias("head"))
     return rows.join(named, ["component", "empty"]).select(
