@@ -1,13 +1,14 @@
-"""Remove passages of three or more lines that an earlier document, or place, already holds.
+"""Remove passages of three or more lines, and whole shorter texts, that occurred before.
 
-Every run of three consecutive lines is a window. A window whose lines occur
-earlier (by document id, then line number) is a later occurrence, and all
-lines that later occurrences cover are removed; overlapping windows thus merge
-into one removed passage. The first occurrence stays whole.
+Every run of three consecutive lines is a window, and so is the whole of a text
+that has only one or two. A window whose lines make up an earlier one (by
+document id, then line number) is a later occurrence, and all lines that later
+occurrences cover are removed; overlapping windows thus merge into one removed
+passage. The first occurrence stays whole.
 
-Defined results: null text has no lines and stays null; texts under three
-lines stay as they are; rows equal in id and text are one document, and all of
-them get its result.
+Defined results: null text has no lines and stays null; blank texts under three
+lines stay as they are; a text whose lines all go is empty; rows equal in id and
+text are one document, and all of them get its result.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ WINDOW = 3
 def line_windows(docs: DataFrame) -> DataFrame:
     """One row per window: document key, first line number and a 128-bit hash of its lines."""
     lines = F.split("text", "\n", -1)
-    per_doc = docs.where(F.col("text").isNotNull()).select(*document_key(), lines.alias("lines")).where(F.size("lines") >= WINDOW)
+    compared = (F.size(lines) >= WINDOW) | F.col("text").rlike("\\S")
+    per_doc = docs.where(F.col("text").isNotNull() & compared).select(*document_key(), lines.alias("lines"))
     hashes = F.expr(
-        f"transform(sequence(0, size(lines) - {WINDOW}), i -> struct(i AS line,"
+        f"transform(sequence(0, greatest(size(lines) - {WINDOW}, 0)), i -> struct(i AS line,"
         f" xxhash64(slice(lines, i + 1, {WINDOW})) AS h1, xxhash64('b', slice(lines, i + 1, {WINDOW})) AS h2))"
     )
     return per_doc.select("key_id", "key_text", F.explode(hashes).alias("w")).select("key_id", "key_text", "w.*")
@@ -42,11 +44,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", *document_key())
     kept = F.expr("filter(split(text, '\\n', -1), (x, i) -> NOT array_contains(covered, i))")
     out = keyed.join(marks, ["key_id", "key_text"], "left")
+    n_lines = F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0))
     return out.select(
         "doc_id",
         F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("covered"), F.lit(0)).cast("long").alias("n_removed_lines"),
+        n_lines.cast("long").alias("n_lines"),
+        # The window of a text under three lines reaches past its end.
+        F.least(F.coalesce(F.size("covered"), F.lit(0)), n_lines).cast("long").alias("n_removed_lines"),
     )
 
 

@@ -74,10 +74,10 @@ def test_repeated_lines(docs, rows):
                                key=lambda x: (x[0] is not None, x[0] or 0)):
         lines = text.split("\n")
         gone = set()
-        for i in range(len(lines) - 2):
+        for i in range(max(len(lines) - 2, 1 if text.strip() else 0)):
             w = tuple(lines[i : i + 3])
             if w in seen:
-                gone.update(range(i, i + 3))
+                gone.update(range(i, i + len(w)))
             seen.add(w)
         want[doc_id, text] = ("\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone))
     got = repeated_lines.remove_repeated_lines(docs).collect()
@@ -85,6 +85,14 @@ def test_repeated_lines(docs, rows):
     assert Counter((r.doc_id, r.text, r.n_removed_lines) for r in got) == expect
 
 
+def test_copies_of_texts_under_three_lines_are_removed(spark):
+    texts = ["one long line", "one long line", "two\nlines", "two\nlines", " ", " ", "", "", "two\nlines\nand more", None]
+    got = repeated_lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    changed = {1: ("", 1, 1), 3: ("", 2, 2)}
+    want = {i: changed.get(i, (t, 0 if t is None else t.count("\n") + 1, 0)) for i, t in enumerate(texts)}
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed_lines) for r in got} == want
+
+
 def plain_measures(text):
     words = WORD.findall(text or "")
     phrases = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
