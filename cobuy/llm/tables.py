@@ -65,6 +65,13 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stored_order(df: DataFrame) -> list[Column]:
+    """Columns that sort ``df``, read from Parquet files that Spark wrote, into the order in which it was written."""
+    file = df.metadataColumn("_metadata")
+    number = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return [number, file["file_name"], file["row_index"]]
+
+
 def sum_arrays(rows: DataFrame, parts: int = 16) -> np.ndarray | None:
     """Sum of equally long arrays of 64-bit integers in the binary column ``data``."""
 

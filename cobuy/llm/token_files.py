@@ -1,4 +1,4 @@
-"""Token ids in fixed-width bit-packed blocks, in document order, with offsets for random access.
+"""Token ids in fixed-width bit-packed blocks, in a given order, with offsets for random access.
 
 Each id takes the fewest bits that hold the vocabulary, lowest bit first. A
 block is a row of a Parquet table: the packed ids of consecutive documents,
@@ -7,7 +7,8 @@ gives every block's first position in the whole corpus, so any range of ids can
 be found by its block and unpacked with numpy.
 
 Defined results: null and empty texts give the end id alone; rows are ordered
-by document id (nulls first), then text; repeated rows are all kept.
+by document id (nulls first), then text, unless the caller gives another order;
+repeated rows are all kept.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -121,8 +122,8 @@ BLOCK = pa.schema(
 )
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
-    """Encode ``docs`` (doc_id, text), each closed by ``end_id``, into the new folder ``path``."""
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, order: list[Column] | None = None) -> None:
+    """Encode ``docs`` (doc_id, text), each closed by ``end_id``, into the new folder ``path``, sorted by ``order``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc, end, number = encoder(tokenizer_path), np.array([end_id], "<u4").tobytes(), 0
@@ -144,8 +145,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         if ids:
             yield block()
 
-    ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id", F.xxhash64("text"))
-    ordered = ordered.sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
+    places = {f"place_{n}": column for n, column in enumerate(order or [])}
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *[c.alias(n) for n, c in places.items()])
+    ordered = rows.repartitionByRange(*(places or ["doc_id", F.xxhash64("text")])).sortWithinPartitions(*(places or ["doc_id", "text"]))
+    ordered = ordered.select("doc_id", "text", F.spark_partition_id().alias("part"))
     schema = "part int, block long, n_ids long, doc_ids array<long>, lengths array<long>, packed binary"
     ordered.mapInArrow(run, schema).write.parquet(f"{path}/blocks")
     blocks = docs.sparkSession.read.parquet(f"{path}/blocks").select("part", "block", "n_ids")
@@ -172,11 +175,14 @@ def read_token_files(spark: SparkSession, path: str, bits: int) -> DataFrame:
     return blocks.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, end_id: int = 2) -> DataFrame:
-    """Write ``docs`` as token files in the shared folder and list what the files hold."""
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, end_id: int = 2, order: list[Column] | None = None) -> DataFrame:
+    """Write ``docs`` as token files in the shared folder and list what the files hold.
+
+    ``order`` has the columns to sort by; without it, documents are in the order of their ids.
+    """
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = run_dir(docs.sparkSession, "token_files")
-    write_token_files(docs, path, tokenizer_path, end_id)
+    write_token_files(docs, path, tokenizer_path, end_id, order)
     return read_token_files(docs.sparkSession, path, encoder(tokenizer_path).bits)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cobuy.llm import phrase_index, quality_rules, similar_documents, source_mix, token_files
-from cobuy.llm.tables import stored, table
+from cobuy.llm.tables import stored, stored_order, table
 from cobuy.workspace import run_dir
 
 
@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents encoded into token files, and where each lies in them."""
-    return token_files.encode_documents(docs)
+    """Documents encoded into token files in the order of the mix, and where each lies in them."""
+    return token_files.encode_documents(docs, order=stored_order(docs))
 
 
 STAGES = [

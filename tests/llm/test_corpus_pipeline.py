@@ -31,3 +31,11 @@ def test_stages(spark):
         if number == 2:
             assert benchmark in before and benchmark not in after
     assert corpus_pipeline.run(spark, folder).count() == kept.count()
+
+
+def test_token_files_keep_the_order_of_the_mix(spark):
+    folder = tempfile.mkdtemp(prefix="cobuy-case-") + "/mix"
+    mixed = [(i * 37 % 101, f"text {i * 37 % 101}") for i in range(303)]
+    spark.createDataFrame(mixed, "doc_id long, text string").coalesce(1).write.option("maxRecordsPerFile", 40).parquet(folder)
+    got = corpus_pipeline.write_tokens(spark, spark.read.parquet(folder), folder).orderBy("start").collect()
+    assert [r.doc_id for r in got] == [i for i, _ in mixed]
