@@ -6,6 +6,11 @@ document, the position and the words around it. Shifting a posting by the
 word's offset in the window gives the only place where the window can start;
 it matches if the stored neighbours equal the window's other words.
 
+Near copies, with words changed, left out or in another order, are stretches of
+text that hold most of a window's words. A stretch may lack the rarest one, so
+each window is looked up by as many of its rarest words as it takes for every
+such stretch to hold one of them.
+
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in
 lower case. Defined results: null and empty texts have no words; items shorter
 than a window are one window; items without words are never found; rows equal
@@ -41,13 +46,18 @@ def corpus_words(docs: DataFrame) -> DataFrame:
     return cut.select("key_id", "key_text", "w", F.posexplode("w").alias("position", "word"))
 
 
+def word_counts(docs: DataFrame, windows: DataFrame, path: str) -> DataFrame:
+    """How often the corpus has each word of the windows; words that it lacks are left out."""
+    terms = stored(windows.select(F.explode("phrase").alias("word")).distinct(), f"{path}/terms")
+    return stored(corpus_words(docs).select("word").join(small(terms), "word").groupBy("word").count(), f"{path}/counts")
+
+
 def anchor_windows(docs: DataFrame, windows: DataFrame, path: str) -> DataFrame:
     """Windows with their rarest word in the corpus (``word``) and its ``offset``.
 
     Windows with a word that the corpus lacks can't occur and are left out.
     """
-    terms = stored(windows.select(F.explode("phrase").alias("word")).distinct(), f"{path}/terms")
-    counts = stored(corpus_words(docs).select("word").join(small(terms), "word").groupBy("word").count(), f"{path}/counts")
+    counts = word_counts(docs, windows, path)
     each = windows.select("item_id", "phrase", F.posexplode("phrase").alias("offset", "word")).join(counts, "word", "left")
     best = each.groupBy("item_id", "phrase").agg(
         F.min(F.struct("count", "word", "offset")).alias("rarest"), F.count(F.when(F.col("count").isNull(), 1)).alias("n_absent")
@@ -73,11 +83,42 @@ def exact_matches(postings: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def proximity_matches(postings: DataFrame, windows: DataFrame, min_words: int) -> DataFrame:
-    """Places near a window's rarest word that hold at least ``min_words`` of its words, in any order."""
-    shared = F.size(F.array_intersect("around", "phrase"))
-    near = postings.join(windows, "word").where(shared >= min_words)
-    return near.select("key_id", "key_text", "item_id", "position", shared.alias("n_shared"))
+def lookup_words(docs: DataFrame, windows: DataFrame, min_words: int, path: str) -> DataFrame:
+    """Windows with every word (``word``) that they must be looked up by to find ``min_words`` of their words.
+
+    A stretch with that many of a window's n distinct words lacks at most
+    n - min_words, so it has one of the n - min_words + 1 rarest. Words that the
+    corpus lacks are the rarest, but need no look-up.
+    """
+    each = windows.select("item_id", "phrase", F.explode(F.array_distinct("phrase")).alias("word"))
+    counted = each.join(word_counts(docs, windows, path), "word", "left").withColumn("count", F.coalesce("count", F.lit(0)))
+    ranked = counted.groupBy("item_id", "phrase").agg(F.array_sort(F.collect_list(F.struct("count", "word"))).alias("rarest"))
+    rare = F.expr(f"filter(slice(rarest, 1, greatest(size(rarest) - {min_words - 1}, 0)), x -> x.count > 0)")
+    return ranked.select("item_id", "phrase", F.explode(rare).alias("rare")).select("item_id", "phrase", "rare.word")
+
+
+def proximity_matches(postings: DataFrame, windows: DataFrame, min_words: int, width: int = WINDOW) -> DataFrame:
+    """Stretches of ``width`` words with at least ``min_words`` of a window's distinct words, in any order.
+
+    Gives document key, ``item_id``, the first word's position (``start``) and
+    the most words shared with one window (``n_shared``).
+    """
+    near = postings.join(windows, "word").where(F.size(F.array_intersect("around", "phrase")) >= min_words)
+    stretches = F.expr(
+        f"transform(sequence(0, greatest(size(around) - {width}, 0)), i -> struct(position - n_before + i AS start,"
+        f" size(array_intersect(slice(around, i + 1, {width}), phrase)) AS n_shared))"
+    )
+    each = near.select("key_id", "key_text", "item_id", F.explode(stretches).alias("s")).where(F.col("s.n_shared") >= min_words)
+    return each.groupBy("key_id", "key_text", "item_id", F.col("s.start").alias("start")).agg(F.max("s.n_shared").alias("n_shared"))
+
+
+def near_matches(docs: DataFrame, items: DataFrame, min_words: int = 10) -> DataFrame:
+    """All stretches of the documents that hold at least ``min_words`` words of a window of the items."""
+    path = run_dir(docs.sparkSession, "near_phrases")
+    windows = stored(phrase_windows(items), f"{path}/windows")
+    looked_up = stored(lookup_words(docs, windows, min_words, path), f"{path}/lookups")
+    terms = stored(looked_up.select("word").distinct(), f"{path}/lookup_words")
+    return proximity_matches(build_postings(docs, terms, f"{path}/postings"), looked_up, min_words)
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:

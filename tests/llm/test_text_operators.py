@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import random
 import re
 import tempfile
 import zlib
@@ -162,6 +163,29 @@ def test_contamination(spark, docs, rows):
     assert {(r.doc_id, r.n_words, r.n_hit, ",".join(r.item_ids), r.contaminated) for r in got.collect()} == want
 
 
+def test_near_copies_are_found_wherever_words_changed(spark):
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = [(str(i), rng.choices(vocabulary, k=n)) for i, n in enumerate([13, 16, 20, 11, 5])]
+    items[0][1][4] = "absent"
+    texts = [rng.choices(vocabulary, k=n) for n in (0, 5, 12, 13, 90, 200)]
+    for _, words in items:
+        for k in range(len(words)):  # made-up near copies: each lacks another word, and some are out of order
+            copy = [*words[:k], "changed", *words[k + 1 :]]
+            texts.append(rng.choices(vocabulary, k=k % 4 * 5) + (copy[::-1] if k % 3 else copy))
+    want = {}
+    for doc_id, words in enumerate(texts):
+        for item_id, item in items:
+            windows = [set(item[k : k + 13]) for k in range(max(1, len(item) - 12))]
+            for start in range(max(1, len(words) - 12)):
+                if (n := max(len(w & set(words[start : start + 13])) for w in windows)) >= 9:
+                    want[doc_id, item_id, start] = n
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = phrase_index.near_matches(docs, spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id string, text string"), 9)
+    assert {(r.key_id, r.item_id, r.start): r.n_shared for r in found.collect()} == want
+    assert {item for _, item, _ in want} == {"0", "1", "2", "3"}
+
+
 def test_mix_meets_its_targets(spark, rows):
     many = [(i, (rows[i % 60][1] or "")[: 40 + i % 200], "en", f"s{min(i % 13, 5)}", 0) for i in range(3000)] + [(None, None, None, None, None)] * 2
     many += [(9000 + i, "one two three", None, None, 1) for i in range(30)]
