@@ -23,12 +23,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cobuy.llm.tables import document_key, keyed, table
+from cobuy.llm.tables import document_key, keyed, stored, table
 from cobuy.workspace import run_dir
 
 MAX_REPEATS = 3
 BLOCKS = 1024  # blocks of a source, and smaller blocks of a cut block
 SHARD_LEVELS = 4  # the tree's depth: 16 shards
+SLICE_BITS = 12  # draws are ranked in 4,096 slices
 SEED = 7
 
 
@@ -88,24 +89,37 @@ def draw_passes(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return joined.withColumn("copies", (F.col("full") + taken.cast("int")).cast("int"))
 
 
-def split_quotas(blocks: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
-    """Deal rows (source, block, pass) to 2**levels shards through the splitting tree."""
-    quotas = blocks.groupBy("source").count()
-    ticket = F.expr("array_repeat(source, CAST(count AS INT))")
-    node = quotas.agg(F.flatten(F.array_sort(F.collect_list(ticket))).alias("tickets")).withColumn("shard", F.lit(0))
+def _halve(node: DataFrame, level: int) -> DataFrame:
+    """Split the counts (source, shard, n) of every shard between its two halves.
+
+    Half of a shard's blocks, those with the lowest draws, go to the first half.
+    Draws are ranked slice by slice, so no task sees all blocks of a shard.
+    """
+    tickets = node.select("shard", "source", F.explode(F.expr("sequence(1L, n)")).alias("ticket"))
+    draw = F.xxhash64(F.lit(SEED), F.lit(level), "shard", "source", "ticket")
+    drawn = tickets.withColumn("draw", draw).withColumn("slice", F.shiftright("draw", 64 - SLICE_BITS))
+    before = F.coalesce(F.sum("size").over(Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    half = F.floor(F.sum("size").over(Window.partitionBy("shard")) / 2)
+    room = drawn.groupBy("shard", "slice").agg(F.count(F.lit(1)).alias("size")).select("shard", "slice", (half - before).alias("room"))
+    rank = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("draw", "source", "ticket"))
+    sides = drawn.withColumn("rank", rank).join(room, ["shard", "slice"])
+    side = F.when(F.col("rank") > F.col("room"), 1).otherwise(0)
+    return sides.groupBy("source", (F.col("shard") * 2 + side).alias("shard")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def split_quotas(blocks: DataFrame, path: str, levels: int = SHARD_LEVELS) -> DataFrame:
+    """Deal rows (source, block, pass) to 2**levels shards through the splitting tree.
+
+    Each level of the tree, one count per source and shard, is stored in the new folder ``path``.
+    """
+    node = stored(blocks.groupBy("source").agg(F.count(F.lit(1)).alias("n")).withColumn("shard", F.lit(0)), f"{path}/0")
     for level in range(levels):
-        drawn = F.expr(f"array_sort(transform(tickets, (s, i) -> struct(xxhash64({SEED}, {level}, shard, i) AS draw, s AS source)))")
-        half = F.expr("CAST(size(drawn) / 2 AS INT)")
-        sides = F.array(
-            F.struct(F.slice("drawn", F.lit(1), half).alias("t"), (F.col("shard") * 2).alias("shard")),
-            F.struct(F.slice("drawn", half + 1, F.size("drawn")).alias("t"), (F.col("shard") * 2 + 1).alias("shard")),
-        )
-        node = node.select("shard", drawn.alias("drawn")).select(F.explode(sides).alias("n"))
-        node = node.select("n.shard", F.expr("array_sort(transform(n.t, x -> x.source))").alias("tickets"))
-    dealt = node.select("shard", F.explode("tickets").alias("source"))
-    dealt = dealt.withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("shard")))
+        node = stored(_halve(node, level), f"{path}/{level + 1}")
+    last = F.sum("n").over(Window.partitionBy("source").orderBy("shard"))
+    ranges = node.select("source", F.struct(last.alias("last"), "shard").alias("range")).groupBy("source").agg(F.array_sort(F.collect_list("range")).alias("ranges"))
     permuted = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(SEED), "source", "block", "pass"), "block", "pass")
-    return blocks.withColumn("turn", F.row_number().over(permuted)).join(dealt, ["source", "turn"]).drop("turn")
+    shard = F.expr("filter(ranges, r -> r.last >= turn)[0].shard").alias("shard")
+    return blocks.withColumn("turn", F.row_number().over(permuted)).join(ranges, "source").select("source", "block", "pass", shard)
 
 
 def plan_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -125,7 +139,7 @@ def plan_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     copies = spark.read.parquet(f"{path}/copies")
     passes = copies.where("copies > 0").groupBy("source", "block").agg(F.max("copies").alias("n"))
     blocks = passes.select("source", "block", F.explode(F.expr("sequence(1, n)")).alias("pass"))
-    split_quotas(blocks).write.parquet(f"{path}/shards")
+    split_quotas(blocks, f"{path}/tree").write.parquet(f"{path}/shards")
     each = copies.where("copies > 0").select("key_id", "key_text", "source", "block", F.explode(F.expr("sequence(1, copies)")).alias("pass")).distinct()
     mix = each.join(spark.read.parquet(f"{path}/shards"), ["source", "block", "pass"])
     place = F.xxhash64(F.lit(SEED), "key_id", "key_text", "pass")

@@ -214,6 +214,24 @@ def test_mix_meets_its_targets(spark, rows):
     assert source_mix.mixed_documents(df).count() == sum(r.copies for r in per_doc)
 
 
+def test_many_small_sources_are_dealt_from_counts(spark):
+    rows = [(f"host{i}", b, 1) for i in range(3000) for b in range(1 + i % 3)] + [("large", b, p) for b in range(800) for p in (1, 2)]
+    path = tempfile.mkdtemp(prefix="cobuy-case-") + "/tree"
+    dealt = source_mix.split_quotas(spark.createDataFrame(rows, "source string, block long, pass int"), path).collect()
+    assert sorted((r.source, r.block, r["pass"]) for r in dealt) == sorted(rows)
+    sizes = [len(rows)]
+    for level in range(5):
+        counts = spark.read.parquet(f"{path}/{level}").collect()
+        assert len(counts) == len({(r.source, r.shard) for r in counts})
+        total = Counter()
+        for r in counts:
+            total[r.shard] += r.n
+        assert [total[k] for k in range(2**level)] == sizes
+        sizes = [half for n in sizes for half in (n // 2, n - n // 2)]
+    assert Counter((r.source, r.shard) for r in dealt) == Counter({(r.source, r.shard): r.n for r in counts})
+    assert all(50 < n < 150 for (source, _), n in Counter((r.source, r.shard) for r in dealt).items() if source == "large")
+
+
 def test_empty_tables(spark, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     items = spark.createDataFrame([], "item_id long, text string")
