@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cobuy import workspace
 from cobuy.operators import merge
 from cobuy.operators.versions import current_rows
-from cobuy.plans import admin, changes, forecast, history, member, organizer, reports, roles
-from cobuy.sources import incremental, load
+from cobuy.plans import admin, changes, forecast, history, member, organizer, pricing, reports, retention, roles, status_changes
+from cobuy.sources import arrivals, declared, incremental, load, periods
 from cobuy.sources.exports import read_export
 from cobuy.sources.schemas import ENTITY_TABLES
 from cobuy.streaming import orders as stream_orders
@@ -186,6 +186,22 @@ def order_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.order_funnel(_db(spark, source_dir))
 
 
+def groupbuy_price_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.groupbuy_price_tiers(_db(spark, source_dir))
+
+
+def member_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.member_retention(_db(spark, source_dir))
+
+
+def organizer_delivery_time(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    return reports.organizer_delivery_time(_db(spark, source_dir), as_of)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.late_arrival_report(_db(spark, source_dir))
+
+
 # History and timelines
 
 ORDER_HISTORY_AT = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -291,6 +307,19 @@ def apply_request_log(spark: SparkSession, source_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/summary")
 
 
+def apply_status_changes(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judge all submitted status changes; write their outcomes and the next table of each entity.
+
+    The tables are built from the written outcomes, so the changes are judged once.
+    """
+    out, db = out_dir or workspace.run_dir(spark, "apply_status_changes"), _db(spark, source_dir)
+    status_changes.judge_changes(db, read_export(spark, source_dir, "status_changes")).write.parquet(f"{out}/outcomes")
+    judged = spark.read.parquet(f"{out}/outcomes")
+    tables = {t: status_changes.next_table(db, t, judged) for t in changes.ENTITY_TABLE.values()}
+    workspace.run_all([lambda t=t: tables[t].write.parquet(f"{out}/tables/{t}") for t in tables])
+    return judged.select("change_id", "entity", "entity_id", "from_status", "outcome")
+
+
 # Loading, views and publishing
 
 def load_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -305,6 +334,16 @@ def quarantine_rows(spark: SparkSession, source_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def load_declared_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Declare the seven entity tables and fill them with the rows whose references all resolve."""
+    return declared.load_declared_tables(_db(spark, source_dir), out_dir or workspace.run_dir(spark, "load_declared_tables"))
+
+
+def build_history_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the seven history tables with validity periods and list every version."""
+    return periods.build_history_tables(_db(spark, source_dir), out_dir or workspace.run_dir(spark, "build_history_tables"))
+
+
 def register_views(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     """Register the 21 views over current rows materialized once, and count each view's rows."""
     return roles.register_views(_db(spark, source_dir).materialized(), as_of)

@@ -547,3 +547,30 @@ SELECT organizer_id, CAST(count(*) AS BIGINT) AS ended_groupbuys,
        CAST(sum(refund_due) AS DECIMAL(22,2)) AS refund_due_total
 FROM ({GROUPBUY_SETTLEMENT_SQL}) GROUP BY organizer_id
 """
+
+
+def organizer_delivery_time(db: Database, as_of: dt.datetime, days: int = 7) -> DataFrame:
+    """Per organizer: paid orders of ended group-buys, and the share delivered within ``days`` of the end.
+
+    Ended are group-buys past their end and not cancelled. Orders, payments and
+    deliveries meet on the order's key; only paid orders go on to the group-buys.
+    """
+    ended = db.groupbuys.where((F.col("end_ts") <= moment(as_of)) & is_live()).select("groupbuy_id", "organizer_id", "end_ts")
+    paid = db.payments.where("status = 'paid'").select("order_id")
+    delivered = db.fulfillments.where("status = 'delivered'").select("order_id", "fulfilled_ts")
+    orders = db.orders.where(is_live()).select("order_id", "groupbuy_id").join(paid, "order_id", "left_semi").join(delivered, "order_id", "left")
+    on_time = F.col("fulfilled_ts") <= F.col("end_ts") + F.make_dt_interval(F.lit(days))
+    counted = orders.join(ended, "groupbuy_id").groupBy("organizer_id").agg(
+        F.count(F.lit(1)).alias("paid_orders"), F.count(F.when(on_time, 1)).alias("on_time_orders")
+    )
+    return counted.withColumn("on_time_share", F.col("on_time_orders") / F.col("paid_orders"))
+
+
+ORGANIZER_DELIVERY_TIME_SQL = f"""
+SELECT g.organizer_id, count(*) AS paid_orders, count(*) FILTER (WHERE f.status = 'delivered' AND f.fulfilled_ts <= g.end_ts + INTERVAL 168 HOUR) AS on_time_orders,
+       count(*) FILTER (WHERE f.status = 'delivered' AND f.fulfilled_ts <= g.end_ts + INTERVAL 168 HOUR) / count(*) AS on_time_share
+FROM {CUR_ORDERS} o JOIN {CUR_GROUPBUYS} g ON g.groupbuy_id = o.groupbuy_id
+JOIN {CUR_PAYMENTS} p ON p.order_id = o.order_id LEFT JOIN {CUR_FULFILLMENTS} f ON f.order_id = o.order_id
+WHERE o.status <> 'cancelled' AND p.status = 'paid' AND g.status <> 'cancelled' AND g.end_ts <= TIMESTAMP '2026-12-15 00:00:00'
+GROUP BY g.organizer_id
+"""

@@ -117,6 +117,15 @@ REQUESTS = _schema(
     ("requested_ts", TimestampNTZType()),
 )
 
+STATUS_CHANGES = _schema(
+    ("change_id", LongType()),
+    ("entity", StringType()),
+    ("entity_id", LongType()),
+    ("new_status", StringType()),
+    ("actor_id", LongType()),
+    ("requested_ts", TimestampNTZType()),
+)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -158,4 +167,6 @@ ENTITY_TABLES: dict[str, TableSpec] = {
 
 REQUESTS_SPEC = TableSpec("requests", REQUESTS, "request_id")
 
-ALL_TABLES: dict[str, TableSpec] = {**ENTITY_TABLES, "requests": REQUESTS_SPEC}
+STATUS_CHANGES_SPEC = TableSpec("status_changes", STATUS_CHANGES, "change_id")
+
+ALL_TABLES: dict[str, TableSpec] = {**ENTITY_TABLES, "requests": REQUESTS_SPEC, "status_changes": STATUS_CHANGES_SPEC}

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["members", "suppliers", "products", "groupbuys", "member_orders", "payments", "fulfillments", "requests"]
+TABLES = ["members", "suppliers", "products", "groupbuys", "member_orders", "payments", "fulfillments", "requests", "status_changes"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,8 +4,8 @@ import pytest
 
 from cobuy import jobs
 from cobuy.operators import merge
-from cobuy.plans import admin, changes, history, member, organizer, reports, roles
-from cobuy.sources import incremental, load
+from cobuy.plans import admin, changes, history, member, organizer, pricing, reports, retention, roles, status_changes
+from cobuy.sources import arrivals, declared, incremental, load, periods
 from helpers import assert_same_as_sql
 
 READS = {
@@ -46,6 +46,10 @@ READS = {
     "daily_order_volume": reports.DAILY_ORDER_VOLUME_SQL,
     "order_funnel": reports.ORDER_FUNNEL_SQL,
     "organizer_reliability": reports.ORGANIZER_RELIABILITY_SQL,
+    "organizer_delivery_time": reports.ORGANIZER_DELIVERY_TIME_SQL,
+    "groupbuy_price_tiers": pricing.GROUPBUY_PRICE_TIERS_SQL,
+    "member_retention": retention.MEMBER_RETENTION_SQL,
+    "late_arrival_report": arrivals.LATE_ARRIVAL_REPORT_SQL,
     "order_state_as_of": history.ORDER_STATE_AS_OF_SQL,
     "order_status_transitions": history.ORDER_STATUS_TRANSITIONS_SQL,
     "daily_progress": history.DAILY_PROGRESS_SQL,
@@ -66,6 +70,9 @@ WRITES = {
     "delete_suppliers": changes.DELETE_SUPPLIERS_SQL,
     "delete_products": changes.DELETE_PRODUCTS_SQL,
     "apply_request_log": changes.APPLY_REQUEST_LOG_SQL,
+    "apply_status_changes": status_changes.APPLY_STATUS_CHANGES_SQL,
+    "load_declared_tables": declared.LOAD_DECLARED_TABLES_SQL,
+    "build_history_tables": periods.BUILD_HISTORY_TABLES_SQL,
     "load_tables": load.LOAD_TABLES_SQL,
     "quarantine_rows": load.QUARANTINE_ROWS_SQL,
     "publish_role": roles.PUBLISH_ORGANIZER_SQL,
