@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cobuy import workspace
 from cobuy.operators import merge
 from cobuy.operators.versions import current_rows
-from cobuy.plans import admin, changes, forecast, history, member, organizer, pricing, reports, retention, roles, status_changes
+from cobuy.plans import admin, changes, forecast, history, member, organizer, pricing, recommend, reports, retention, role_changes, roles, status_changes
 from cobuy.sources import arrivals, declared, incremental, load, periods
 from cobuy.sources.exports import read_export
 from cobuy.sources.schemas import ENTITY_TABLES
@@ -202,6 +202,10 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.late_arrival_report(_db(spark, source_dir))
 
 
+def groupbuy_recommendations(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    return recommend.groupbuy_recommendations(_db(spark, source_dir), as_of)
+
+
 # History and timelines
 
 ORDER_HISTORY_AT = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -360,6 +364,16 @@ def publish_role(
     return roles.publish_role(_db(spark, source_dir), role, as_of, out_dir or workspace.run_dir(spark, "publish_role"))
 
 
+CHANGES_SINCE = dt.datetime(2026, 12, 1, 0, 0, 0)
+
+
+def publish_role_changes(
+    spark: SparkSession, source_dir: str, since: dt.datetime = CHANGES_SINCE, until: dt.datetime = REPORT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Publish what changed in every role's views between two moments, and count it per view."""
+    return role_changes.publish_role_changes(_db(spark, source_dir), since, until, out_dir or workspace.run_dir(spark, "publish_role_changes"))
+
+
 def build_database(
     spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:

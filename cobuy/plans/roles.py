@@ -203,6 +203,7 @@ def _view_sql() -> dict[str, str]:
 
 
 VIEW_SQL = _view_sql()
+REPORT_MOMENT = "2026-12-15 00:00:00"  # the moment that the statements of time-dependent views are written for
 
 REGISTER_VIEWS_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS view_name, '{role_of(n)}' AS role, CAST(count(*) AS BIGINT) AS row_count FROM ({q})"

@@ -4,7 +4,7 @@ import pytest
 
 from cobuy import jobs
 from cobuy.operators import merge
-from cobuy.plans import admin, changes, history, member, organizer, pricing, reports, retention, roles, status_changes
+from cobuy.plans import admin, changes, history, member, organizer, pricing, reports, retention, role_changes, roles, status_changes
 from cobuy.sources import arrivals, declared, incremental, load, periods
 from helpers import assert_same_as_sql
 
@@ -75,6 +75,7 @@ WRITES = {
     "build_history_tables": periods.BUILD_HISTORY_TABLES_SQL,
     "load_tables": load.LOAD_TABLES_SQL,
     "quarantine_rows": load.QUARANTINE_ROWS_SQL,
+    "publish_role_changes": role_changes.PUBLISH_ROLE_CHANGES_SQL,
     "publish_role": roles.PUBLISH_ORGANIZER_SQL,
     "publish_organizer_datasets": roles.PUBLISH_ORGANIZER_DATASETS_SQL,
     "merge_order_updates": merge.MERGE_ORDER_UPDATES_SQL,
