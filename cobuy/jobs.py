@@ -464,7 +464,7 @@ def stream_create_orders(spark: SparkSession, source_dir: str, out_dir: str | No
     out = out_dir or workspace.run_dir(spark, "stream_create_orders")
     feed = stream_requests.read_requests(spark, source_dir, "requests.parquet")
     stream_requests.create_orders_stream(feed, _db(spark, source_dir), out).awaitTermination()
-    return stream_orders.read_result(spark, out, "outcomes", stream_requests.OUTCOME_SCHEMA)
+    return stream_requests.outcome_store(out).read_all(spark)
 
 
 def member_communities(spark: SparkSession, source_dir: str) -> DataFrame:

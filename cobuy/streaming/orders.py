@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 
 from cobuy.sources.schemas import MEMBER_ORDERS
 from cobuy.streaming.store import PartitionedSnapshotStore, SnapshotStore
+from cobuy.workspace import ensure_checkpoint_dir
 
 PROGRESS_SCHEMA = StructType(
     [
@@ -116,24 +117,28 @@ def order_upsert_stream(feed: DataFrame, out_dir: str, available_now: bool = Tru
 def alert_stream(feed: DataFrame, groupbuys: DataFrame, out_dir: str, available_now: bool = True):
     """Start the target alert stream: one alert row per group-buy whose live orders reach target.
 
-    Each batch recomputes alerts only for the group-buys it touches (those of
-    its order versions, and the earlier group-buy of any order that moved);
-    the stored orders are filtered to those group-buys before they are
-    deduplicated, and every other group-buy keeps its alert from the snapshot
-    committed before this batch id, so a replayed batch cannot drift.
+    Each batch recomputes alerts only for the group-buys it touches: those of
+    its order versions, and those that its orders belonged to before, looked up
+    in the order table as it was before the batch. Every other group-buy keeps
+    its alert from the snapshot committed before this batch id, so a replayed
+    batch cannot drift.
     """
     orders = order_store(out_dir)
     alerts = SnapshotStore(f"{out_dir}/alerts", ALERT_SCHEMA)
+    ensure_checkpoint_dir(groupbuys.sparkSession)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keys = batch.select("order_id", "groupbuy_id").persist()
         try:
             merge_into_orders(orders, batch, batch_id)
+            earlier = orders.read_all(spark, before=batch_id).select("order_id", "groupbuy_id")
+            moved_from = earlier.join(keys.select("order_id").distinct(), "order_id", "left_semi").select("groupbuy_id")
+            touched = keys.select("groupbuy_id").unionByName(moved_from).distinct().checkpoint()
             stored = orders.read_all(spark)
-            moved_from = stored.join(keys.select("order_id").distinct(), "order_id", "left_semi").select("groupbuy_id")
-            touched = keys.select("groupbuy_id").unionByName(moved_from).distinct()
-            rows = latest_per_key(stored.join(touched, "groupbuy_id", "left_semi"), "order_id")
+            # All versions of an order are needed to tell which group-buy it belongs to now.
+            ids = stored.select("order_id", "groupbuy_id").join(touched, "groupbuy_id", "left_semi").select("order_id").distinct()
+            rows = latest_per_key(stored.join(ids, "order_id", "left_semi"), "order_id").join(touched, "groupbuy_id", "left_semi")
             fresh = reaching_orders(rows, groupbuys.join(touched, "groupbuy_id", "left_semi"))
             kept = alerts.read_before(spark, batch_id).join(touched, "groupbuy_id", "left_anti")
             alerts.commit(kept.unionByName(fresh.select(*ALERT_SCHEMA.fieldNames())), batch_id)

@@ -1,18 +1,21 @@
 """Streaming judgement of order submissions from the request feed.
 
-Each micro-batch adds its create-order submissions to the snapshot of all
-submissions seen so far (a re-sent request_id is kept once). Only submissions
-proposing a key that the batch also proposes can change outcome, so those are
-judged again, first come, first served against static group-buy and member
-history, and every other outcome is kept; the outcome of every submission
-depends only on the submissions, not on how they were split into batches. The outcome snapshot and the accepted pending orders
-are committed per batch; a restart resumes from the stream checkpoint and a
-replayed batch commits an equal snapshot.
+Submissions, outcomes and accepted orders are kept in parts, by a hash of the
+order key that a submission proposes. Only submissions with the same key can
+change each other's outcome, so a micro-batch reads and rewrites the parts of
+its own keys and leaves the others alone. Within them, all submissions are judged
+again, first come, first served: outcomes don't depend on how the submissions
+were split into batches.
+
+The order table starts with the current orders as one part, to which accepted
+orders are added. If an earlier submission for the same key arrives late, the
+part is written without the order accepted before. A restart resumes from the
+stream checkpoint, and a replayed batch commits the same parts again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -20,7 +23,7 @@ from cobuy.operators import validate as V
 from cobuy.plans.changes import judge_orders_first_come, order_rows
 from cobuy.plans.database import Database
 from cobuy.sources.schemas import MEMBER_ORDERS, REQUESTS
-from cobuy.streaming.store import SnapshotStore
+from cobuy.streaming.store import PartitionedSnapshotStore
 
 OUTCOME_SCHEMA = StructType(
     [StructField("request_id", LongType()), StructField("order_id", LongType()), StructField("outcome", StringType())]
@@ -37,31 +40,46 @@ def read_requests(spark: SparkSession, feed_dir: str, pattern: str = "*.parquet"
     return reader.parquet(f"{feed_dir}/{{{pattern}}}")
 
 
+PART = "part"
+PARTS = 64
+CURRENT = "current"
+
+
+def _part(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.coalesce(key, "request_id")), F.lit(PARTS)).cast("string").alias(PART)
+
+
+def outcome_store(out_dir: str) -> PartitionedSnapshotStore:
+    return PartitionedSnapshotStore(f"{out_dir}/outcomes", OUTCOME_SCHEMA, PART)
+
+
+def order_table(out_dir: str) -> PartitionedSnapshotStore:
+    """Current orders and accepted submissions, one row per order."""
+    return PartitionedSnapshotStore(f"{out_dir}/orders", MEMBER_ORDERS, PART)
+
+
 def create_orders_stream(feed: DataFrame, db: Database, out_dir: str, available_now: bool = True):
-    seen = SnapshotStore(f"{out_dir}/submissions", REQUESTS)
-    outcomes = SnapshotStore(f"{out_dir}/outcomes", OUTCOME_SCHEMA)
-    appended = SnapshotStore(f"{out_dir}/appended_orders", MEMBER_ORDERS)
+    """Start judging the submissions of ``feed``; see :func:`outcome_store` and :func:`order_table` for the results."""
+    seen = PartitionedSnapshotStore(f"{out_dir}/submissions", REQUESTS, PART)
+    outcomes, orders = outcome_store(out_dir), order_table(out_dir)
+    if CURRENT not in orders.latest_paths(feed.sparkSession):
+        orders.commit(db.orders.withColumn(PART, F.lit(CURRENT)), -1, [CURRENT])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = seen.read_before(spark, batch_id)
-        new = (
-            V.submissions(batch, "create", "member_order")
-            .select(*REQUESTS.fieldNames())
-            .join(before.select("request_id"), "request_id", "left_anti")
-        )
-        subs_path = seen.commit(before.unionByName(new), batch_id)
-        subs = spark.read.schema(REQUESTS).parquet(subs_path)
-        # Only submissions proposing a key the batch also proposes can change outcome.
-        proposed = new.select("entity_id").filter(F.col("entity_id").isNotNull()).distinct()
-        affected = subs.join(proposed, "entity_id", "left_semi").unionByName(
-            new.filter(F.col("entity_id").isNull())
-        )
-        judged = judge_orders_first_come(db, affected)
-        kept = outcomes.read_before(spark, batch_id).join(affected.select("request_id"), "request_id", "left_anti")
-        out_path = outcomes.commit(kept.unionByName(judged), batch_id)
-        ok = spark.read.schema(OUTCOME_SCHEMA).parquet(out_path).filter(F.col("outcome") == V.ACCEPTED)
-        appended.commit(order_rows(subs.join(ok.select("request_id"), "request_id", "left_semi")), batch_id)
+        new = V.submissions(batch, "create", "member_order").select(*REQUESTS.fieldNames(), _part("entity_id")).persist()
+        try:
+            parts = [r[0] for r in new.select(PART).distinct().collect()]
+            before = seen.read_parts(spark, parts, before=batch_id)
+            fresh = new.join(before.select("request_id"), "request_id", "left_anti")
+            seen.commit(before.select("*", _part("entity_id")).unionByName(fresh), batch_id, parts)
+        finally:
+            new.unpersist()
+        submitted = seen.read_parts(spark, parts)
+        judged = judge_orders_first_come(db, submitted)
+        outcomes.commit(judged.select("*", _part("order_id")), batch_id, parts)
+        accepted = V.accepted_submissions(submitted, outcomes.read_parts(spark, parts))
+        orders.commit(order_rows(accepted).select("*", F.pmod(F.xxhash64("order_id"), F.lit(PARTS)).cast("string").alias(PART)), batch_id, parts)
 
     writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

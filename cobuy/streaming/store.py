@@ -102,11 +102,12 @@ class PartitionedSnapshotStore:
         self.schema = schema
         self.part_col = part_col
 
-    def latest_paths(self, spark: SparkSession) -> dict[str, str]:
+    def latest_paths(self, spark: SparkSession, before: int | None = None) -> dict[str, str]:
+        """Path of every part; with ``before``, as it was before that batch, also if the batch is being replayed."""
         try:
+            commits = spark.read.schema(PART_COMMITS).parquet(f"{self.root}/_commits")
             rows = (
-                spark.read.schema(PART_COMMITS)
-                .parquet(f"{self.root}/_commits")
+                commits.filter(F.lit(True) if before is None else F.col("batch_id") < before)
                 .groupBy("part")
                 .agg(F.max_by("path", "batch_id").alias("path"))
                 .collect()
@@ -122,12 +123,12 @@ class PartitionedSnapshotStore:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(*paths)
 
-    def read_parts(self, spark: SparkSession, parts: list[str]) -> DataFrame:
-        latest = self.latest_paths(spark)
+    def read_parts(self, spark: SparkSession, parts: list[str], before: int | None = None) -> DataFrame:
+        latest = self.latest_paths(spark, before)
         return self._read(spark, [latest[p] for p in parts if p in latest])
 
-    def read_all(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, list(self.latest_paths(spark).values()))
+    def read_all(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        return self._read(spark, list(self.latest_paths(spark, before).values()))
 
     def commit(self, df: DataFrame, batch_id: int, parts: list[str]) -> None:
         """Write ``df`` (rows of ``parts`` only, with the partition column) and commit those parts."""

@@ -7,10 +7,12 @@ from cobuy.operators.versions import current_rows
 from cobuy.plans import changes, history, member
 from cobuy.plans.database import Database
 from cobuy.sources.exports import read_export
-from cobuy.sources.schemas import MEMBER_ORDERS
+from cobuy.operators import validate as V
+from cobuy.sources.schemas import MEMBER_ORDERS, REQUESTS
 from cobuy.streaming import orders as so
 from cobuy.streaming import progress as sp
 from cobuy.streaming import requests as sr
+from fixtures import BASE, D, T, database, req
 
 
 def _split_feed(spark, df, folder, column, parts=4, reverse=False):
@@ -94,11 +96,44 @@ def test_stream_create_orders_is_independent_of_arrival(spark, odd, scratch_dir)
     for p in staged:
         _land(spark, p, feed, os.path.basename(p), requests.schema)
         sr.create_orders_stream(sr.read_requests(spark, feed, "*.parquet"), db, out).awaitTermination()
-    got = so.read_result(spark, out, "outcomes", sr.OUTCOME_SCHEMA)
+    got = sr.outcome_store(out).read_all(spark)
     cand = changes.V.submissions(db.requests, "create", "member_order")
     want = changes.judge_orders_first_come(db, cand)
     assert got.count() == cand.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # One table holds the current orders and exactly the accepted ones.
+    table = sr.order_table(out).read_all(spark)
+    expected = db.orders.unionByName(changes.order_rows(V.accepted_submissions(cand, want)))
+    assert table.count() == expected.count() > db.orders.count()
+    assert table.exceptAll(expected).isEmpty() and expected.exceptAll(table).isEmpty()
+
+
+def test_late_submission_withdraws_an_acceptance(spark, scratch_dir):
+    db = database(spark, **BASE)
+    first = req(1, "create", "member_order", 50, 1, 1, quantity=1, amount=D("1.00"), status="pending", requested_ts=T(2025, 3, 2))
+    earlier = req(2, "create", "member_order", 50, 99, 1, quantity=1, amount=D("1.00"), status="pending", requested_ts=T(2025, 3, 1))
+    other = req(3, "create", "member_order", 51, 1, 1, quantity=2, amount=D("2.00"), status="pending", requested_ts=T(2025, 3, 1))
+    feed, tables = f"{scratch_dir}/feed", []
+    for i, rows in enumerate([[first, first, other], [earlier, first]]):
+        spark.createDataFrame(rows, REQUESTS).coalesce(1).write.parquet(f"{feed}/{i}")
+        sr.create_orders_stream(sr.read_requests(spark, feed), db, f"{scratch_dir}/out").awaitTermination()
+        tables.append({r.order_id for r in sr.order_table(f"{scratch_dir}/out").read_all(spark).collect()})
+    assert tables == [{1, 2, 3, 50, 51}, {1, 2, 3, 51}]
+    got = {r.request_id: r.outcome for r in sr.outcome_store(f"{scratch_dir}/out").read_all(spark).collect()}
+    assert got == {1: "duplicate_key", 2: "parent_not_eligible", 3: "accepted"}
+
+
+def test_moved_order_withdraws_its_alert(spark, scratch_dir):
+    db = database(spark, **{**BASE, "member_orders": []})
+    order = lambda groupbuy_id, day, ordered: (1, groupbuy_id, 1, 5, D("1.00"), "pending", T(2025, 1, ordered), T(2025, 1, day), T(2025, 1, day), None)
+    small = (2, 3, 1, 1, D("1.00"), "pending", T(2025, 1, 4), T(2025, 1, 4), T(2025, 1, 4), None)
+    alerts = []
+    # From group-buy 3 to 2, with another order day; then group-buy 3 is touched again.
+    for i, rows in enumerate([[order(3, 5, 5)], [order(2, 6, 6)], [small]]):
+        spark.createDataFrame(rows, MEMBER_ORDERS).coalesce(1).write.parquet(f"{scratch_dir}/feed/{i}")
+        so.alert_stream(so.read_feed(spark, f"{scratch_dir}/feed"), db.groupbuys, f"{scratch_dir}/out").awaitTermination()
+        alerts.append([r.groupbuy_id for r in so.read_result(spark, f"{scratch_dir}/out", "alerts", so.ALERT_SCHEMA).collect()])
+    assert alerts == [[3], [2], [2]]
 
 
 def test_feed_reads_a_file_and_a_folder_alike(spark, odd, scratch_dir):
