@@ -348,14 +348,21 @@ def build_history_tables(spark: SparkSession, source_dir: str, out_dir: str | No
     return periods.build_history_tables(_db(spark, source_dir), out_dir or workspace.run_dir(spark, "build_history_tables"))
 
 
+def _stored(spark: SparkSession, source_dir: str, job: str) -> Database:
+    """The current rows written once as Parquet tables, of which each view reads only its columns."""
+    root = workspace.run_dir(spark, job)
+    load.write_current_tables(_db(spark, source_dir), root)
+    return load.open_loaded(spark, root)
+
+
 def register_views(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    """Register the 21 views over current rows materialized once, and count each view's rows."""
-    return roles.register_views(_db(spark, source_dir).materialized(), as_of)
+    """Register the 21 views over stored current tables, and count each view's rows."""
+    return roles.register_views(_stored(spark, source_dir, "register_views"), as_of)
 
 
 def sql_surface(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    """Run the 23 statements over views of current rows materialized once."""
-    return roles.sql_surface(_db(spark, source_dir).materialized(), as_of)
+    """Run the 23 statements over views of stored current tables."""
+    return roles.sql_surface(_stored(spark, source_dir, "sql_surface"), as_of)
 
 
 def publish_role(

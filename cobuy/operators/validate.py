@@ -110,10 +110,9 @@ def judge_deletes(
 ) -> DataFrame:
     """Outcome of each requested key: not_found, wrong_status, referenced or deleted.
 
-    ``references`` are single-column frames of referencing key values; they are
-    made distinct first (partially, before the shuffle, so a key referenced by
-    a large share of rows collapses to one row per task) and then semi-joined
-    to the requested keys.
+    ``references`` are single-column frames of referencing key values. The few
+    that are requested are picked first, then made distinct (partially before
+    the shuffle, so a key that many rows refer to collapses to one row per task).
     """
     rows = current.select(key, F.col("status").alias("__status"), F.lit(True).alias("__found"))
     judged = keys.join(rows, key, "left")
@@ -122,7 +121,7 @@ def judge_deletes(
         for r in references:
             r = r.select(F.col(r.columns[0]).alias(key)).filter(F.col(key).isNotNull())
             refs = r if refs is None else refs.unionByName(r)
-        hits = refs.distinct().join(keys, key, "left_semi").withColumn("__ref", F.lit(True))
+        hits = refs.join(keys, key, "left_semi").distinct().withColumn("__ref", F.lit(True))
         judged = judged.join(hits, key, "left")
     else:
         judged = judged.withColumn("__ref", F.lit(False))

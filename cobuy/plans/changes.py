@@ -211,7 +211,7 @@ def _delete(
 
 def delete_orders(db: Database, outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Pending orders with no payment or delivery row of any status are removed."""
-    refs = [db.payments.select("order_id"), db.fulfillments.select("order_id")]
+    refs = [db.history[t].select("order_id") for t in ("payments", "fulfillments")]  # any version tells
     return _delete(db, "member_order", "pending", refs, outcomes)
 
 

@@ -43,20 +43,6 @@ class Database:
             self._current[name] = current_rows(self.history[name], ENTITY_TABLES[name].key)
         return self._current[name]
 
-    def materialized(self) -> "Database":
-        """A Database whose current rows are checkpointed once to the shared checkpoint folder.
-
-        For jobs that read the same current tables in many plans (the 23
-        statements, the 21 views): each table is deduplicated once instead of
-        once per plan. The version history is kept as is.
-        """
-        from cobuy.workspace import ensure_checkpoint_dir, run_all
-
-        ensure_checkpoint_dir(self.history["members"].sparkSession)
-        names = list(ENTITY_TABLES)
-        frames = run_all([lambda n=n: self.current(n).checkpoint() for n in names])
-        return Database(history=self.history, requests_log=self.requests_log, _current=dict(zip(names, frames)))
-
     @property
     def requests(self) -> DataFrame:
         if self.requests_log is None:

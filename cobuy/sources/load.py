@@ -68,8 +68,8 @@ def table_audit(db: Database) -> DataFrame:
     parts = []
     for name, spec in ENTITY_TABLES.items():
         raw = db.history[name]
-        # Full row -> copies; key -> distinct versions and rows read; table -> totals.
-        per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
+        # Version -> copies; key -> versions and rows read; table -> totals. Rows of one key and time are copies.
+        per_row = raw.groupBy(spec.key, "updated_ts").agg(F.count(F.lit(1)).alias("__copies"))
         per_key = per_row.groupBy(spec.key).agg(
             F.count(F.lit(1)).alias("__versions"), F.sum("__copies").alias("__rows")
         )
