@@ -1,14 +1,16 @@
 """Quality scores from a linear model on n-grams weighted by naive Bayes log-count ratios.
 
 A text's features are the byte 4-grams it contains, hashed to a fixed table.
-Spark counts them by class over all labelled training rows; the log of the
+They are counted by class over about ``COUNTED`` labelled rows; the log of the
 counts' ratio scales each feature, and a linear hinge-loss model is fitted on
-the scaled features by dual coordinate descent. That fit uses a sample of about
-``SAMPLE`` labelled rows, a part of which turns margins into probabilities.
+the scaled features of about ``FITTED`` of these rows by dual coordinate
+descent. A part of those turns margins into probabilities. The rows are drawn
+from the labels alone, so that only their texts are looked at before scoring.
 
 Defined results: null and empty texts have no features and get the score that
 the model's constant gives; rows without a label are scored but never learnt
-from; if all labels agree, every score is their share of ones.
+from; a document with both labels counts as good; if all labels agree, every
+score is near their share of ones.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from cobuy.llm.tables import sum_arrays, table
 from cobuy.workspace import run_dir
 
 BITS = 18
-SAMPLE = 6_000
+COUNTED = 24_000  # labelled rows to learn from, if there are so many
+FITTED = 6_000
 EPOCHS = 12
 COST = 0.1
 
@@ -38,6 +41,21 @@ def features(text: str | None) -> np.ndarray:
     return np.unique((grams * np.uint32(2654435761)) >> np.uint32(32 - BITS))
 
 
+def packed(found: np.ndarray) -> bytes:
+    """Feature numbers as a list, or as bits where those are shorter: 32 KB at most, however long the text."""
+    if len(found) < 1 << (BITS - 5):
+        return found.astype(np.uint32).tobytes()
+    bits = np.zeros(1 << BITS, bool)
+    bits[found] = True
+    return np.packbits(bits).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    if len(data) < 1 << (BITS - 3):
+        return np.frombuffer(data, np.uint32)
+    return np.flatnonzero(np.unpackbits(np.frombuffer(data, np.uint8))).astype(np.uint32)
+
+
 def class_counts(rows: DataFrame, share: float, path: str) -> DataFrame:
     """Rows (text, label, draw) reduced to feature counts by class, and the sample's features.
 
@@ -54,7 +72,7 @@ def class_counts(rows: DataFrame, share: float, path: str) -> DataFrame:
                 counts[label, -1] += 1
                 if draw < share:
                     kinds.append(label)
-                    found.append(f.tobytes())
+                    found.append(packed(f))
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(found, pa.binary())], names=["kind", "data"])
         yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([counts.tobytes()], pa.binary())], names=["kind", "data"])
 
@@ -90,12 +108,17 @@ def fit_probability(margins: np.ndarray, labels: np.ndarray) -> tuple[float, flo
     return float(theta[0]), float(theta[1])
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> np.ndarray:
-    """Feature weights and a constant, from rows (doc_id, text, label) with labels 0 and 1."""
-    spark, path = labelled.sparkSession, run_dir(labelled.sparkSession, "quality_classifier")
-    n = labelled.drop("text").count()
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    counted = class_counts(labelled.select("text", F.col("label").cast("int"), draw.alias("draw")), sample / max(n, 1), f"{path}/counts")
+def train(docs: DataFrame, labels: DataFrame, counted: int = COUNTED, fitted: int = FITTED) -> np.ndarray:
+    """Feature weights and a constant, from the texts of ``docs`` that ``labels`` (doc_id, label 0 or 1) covers.
+
+    ``counted`` and ``fitted`` bound about how many rows are learnt from; the ids drawn are sent to all executors.
+    """
+    path = run_dir(docs.sparkSession, "quality_classifier")
+    n = max(labels.count(), 1)
+    draw = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)).alias("draw")
+    ids = labels.select("doc_id", F.col("label").cast("int").alias("label"), draw).where(F.col("draw") < counted / n)
+    rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "label", "draw")
+    counted = class_counts(rows, fitted / n, f"{path}/counts")
     total = sum_arrays(counted.where("kind = -1"))
     counts = np.zeros((2, (1 << BITS) + 1)) if total is None else total.reshape(2, -1)
     if not counts[:, -1].all():
@@ -106,7 +129,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     drawn = counted.where("kind >= 0").collect()
     drawn.sort(key=lambda r: (r.data, r.kind))
     labels = np.array([r.kind for r in drawn], float)
-    rows = [np.append(np.frombuffer(r.data, np.uint32), np.uint32(1 << BITS)) for r in drawn]
+    rows = [np.append(unpacked(r.data), np.uint32(1 << BITS)) for r in drawn]
     held = np.arange(len(rows)) % 4 == 0  # only for the curve from margins to probabilities
     if len(set(labels[held])) < 2 or len(set(labels[~held])) < 2:
         held[:] = True
@@ -134,10 +157,7 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality scores of all documents; a fifth of the ids is held out from learning."""
     docs = table(spark, source_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = table(spark, source_dir, "labels").where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("label"))
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out)
-    scored = score(docs, train(labelled))
-    return scored.select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
-    )
+    scored = score(docs, train(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
