@@ -1,22 +1,26 @@
 """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more.
 
-All sets are ordered by one global order, rare shingles first. Two sets that
-are similar enough share a shingle among the first quarter of each, so only
-those are listed in the inverted index.
+Two sets that are similar enough share a shingle among the first quarter of each,
+in whatever order all shingles are put. So only those are listed in the inverted
+index, in an order that puts shingles first which few sets have. For half of all
+shingles, drawn by hash, the number of sets is counted exactly; the others come
+last. A set with more than a quarter of shingles to itself resembles no other, and
+drops out here: what remains are copies and texts made of common passages. The
+index therefore grows with the copies in a corpus, not with its vocabulary.
 
 1. Equal sets are one class from the start.
 2. Each index list compares its sets with its most central one, and what is
    similar is joined into components. Central is the set that has most of its
    listed shingles in common with others: of many copies, the least altered.
-3. Sets of one component already have their answer and are skipped. Other pairs
-   of a list are compared, save those at positions so late in their sets that
-   too few shingles follow.
+3. Sets of one component already have their answer and are skipped, instead of
+   deriving it from the answers of a similar set. Other pairs of a list are
+   compared, save those at positions so late in their sets that too few shingles
+   follow.
 
 Bit sketches give a lower bound of how many shingles differ. A short one rules
 out most pairs of a list before they become rows, a longer one most of the
 others before texts are compared in full. No pair that could be similar
-is left out. The order comes from counts in a table of fixed size; it affects
-the length of the lists, not the result.
+is left out.
 
 Words are runs without ASCII white space, A-Z taken as a-z. Defined results: a
 text of one to four words has one shingle; null texts and texts without words
@@ -33,13 +37,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.llm.tables import document_key, keyed, small, stored, sum_arrays, table
+from cobuy.llm.tables import document_key, keyed, small, stored, table
 from cobuy.llm.text_hashes import distinct, mixed, word_hashes
 from cobuy.operators.components import connected_components
 from cobuy.workspace import run_dir
 
 SHINGLE = 5
-CELL_BITS = 18  # size of the count table that orders shingles
+COUNTED = np.uint64(1 << 63)  # shingles below this hash are counted
 MARKS = 8  # 64-bit numbers in the short sketch
 STEP = np.uint64(0xA0761D6478BD642F)
 
@@ -57,24 +61,6 @@ def shingles(text: str | None) -> np.ndarray:
     return distinct(mixed(total))
 
 
-def cells(found: np.ndarray) -> np.ndarray:
-    return (found >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-
-
-def shingle_counts(docs: DataFrame, path: str) -> np.ndarray:
-    """How many documents have a shingle in each cell, as a power of two."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << CELL_BITS, np.int64)
-        for batch in batches:
-            found = [cells(shingles(text)) for text in batch.column(0).to_pylist()]
-            counts += np.bincount(np.concatenate(found), minlength=len(counts)) if found else 0
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], names=["data"])
-
-    total = sum_arrays(stored(docs.select("text").mapInArrow(run, "data binary"), path))
-    return np.zeros(1 << CELL_BITS, np.uint8) if total is None else np.log2(total + 1).astype(np.uint8)
-
-
 def sketch(found: np.ndarray) -> bytes:
     """Bits that say of each of some 2n cells whether it holds an odd number of shingles."""
     size = 1 << max(6, int(2 * len(found)).bit_length())
@@ -95,27 +81,47 @@ def least_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def shingle_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Per row of ``docs``: its keys, ``set_id``, size, sketches and the shingles to be listed, rare ones first."""
+def quarter(n: int) -> int:
+    """How many of the first shingles of a set must hold one that a similar set has, too."""
+    return n - -(-3 * n // 4) + 1 if n else 0
+
+
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs``: its keys, ``set_id``, size, sketches and ``listed`` shingles by hash, of which the first ``counted`` are counted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, sketches, short, listed = [], [], [], [], []
+            ids, sizes, sketches, short, counted, listed = [], [], [], [], [], []
             for text in batch.column(3).to_pylist():
                 found = shingles(text)
                 n = len(found)
-                order = np.argsort(counts[cells(found)], kind="stable")[: n - -(-3 * n // 4) + 1 if n else 0]
                 # Equal sets have equal sums; the sum of mixed hashes does not depend on order.
                 ids.append(int(mixed(np.array([mixed(found ^ STEP).sum() + np.uint64(n)], np.uint64)).view(np.int64)[0]))
                 sizes.append(n)
                 sketches.append(sketch(found))
                 short.append(marks(found))
-                listed.append(found[order].view(np.int64))
-            columns = [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (short, listed))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], names=["doc_id", "key_id", "key_text", "set_id", "n", "sketch", "marks", "listed"])
+                counted.append(int(np.searchsorted(found, COUNTED)))
+                listed.append(found[: max(counted[-1], quarter(n))].view(np.int64))
+            columns = [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), pa.array(short, pa.list_(pa.int64())), pa.array(counted, pa.int32()), pa.array(listed, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], names=["doc_id", "key_id", "key_text", "set_id", "n", "sketch", "marks", "counted", "listed"])
 
     rows = docs.select(F.col("doc_id").cast("long"), *document_key(), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, key_id long, key_text long, set_id long, n long, sketch binary, marks array<long>, listed array<long>")
+    return rows.mapInArrow(run, "doc_id long, key_id long, key_text long, set_id long, n long, sketch binary, marks array<long>, counted int, listed array<long>")
+
+
+def index_lists(sets: DataFrame, path: str) -> DataFrame:
+    """``shingle``, ``set_id``, ``n`` and ``position`` for shingles that several sets have among their first quarter."""
+    sized = sets.groupBy("set_id").agg(F.first("n").alias("n"), F.first("counted").alias("counted"))
+    entries = sets.select("set_id", F.posexplode("listed").alias("place", "shingle")).repartition("shingle").dropDuplicates(["shingle", "set_id"])
+    shared = stored(entries.withColumn("n_sets", F.expr("count(*) OVER (PARTITION BY shingle)")).where("n_sets > 1"), f"{path}/shared")
+    # Counted shingles come by number of sets, those that no other set has first; the rest keep their place by hash.
+    rare_first = "PARTITION BY set_id ORDER BY place >= counted, n_sets, shingle"
+    ranked = shared.join(sized, "set_id").selectExpr(
+        "*", f"row_number() OVER ({rare_first}) AS number", "count_if(place < counted) OVER (PARTITION BY set_id) AS n_counted"
+    )
+    position = F.expr("if(place < counted, counted - n_counted + number - 1, place)")
+    first = ranked.select("shingle", "set_id", "n", position.alias("position")).where("position <= n - ceil(3 * n / 4)")
+    return first.withColumn("n_sets", F.expr("count(*) OVER (PARTITION BY shingle)")).where("n_sets > 1").drop("n_sets")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, path: str) -> DataFrame:
@@ -155,10 +161,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, path: str)
 def similar_groups(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``n_shingles``, ``component_id`` and ``first_of_group``, true for one row a group."""
     path = run_dir(docs.sparkSession, "similar_documents")
-    sets = stored(shingle_sets(docs, shingle_counts(docs, f"{path}/counts")), f"{path}/sets")
-    index = sets.select("set_id", "n", F.posexplode("listed").alias("position", "shingle"))
-    lists = index.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).where("x < y").select("shingle")
-    shared = stored(index.join(lists, "shingle").dropDuplicates(["shingle", "set_id"]), f"{path}/shared")
+    sets = stored(shingle_sets(docs), f"{path}/sets")
+    shared = stored(index_lists(sets, path), f"{path}/lists")
     weighed = shared.join(shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("n_shared")), "set_id")
     central = weighed.groupBy("shingle").agg(F.max(F.struct("n_shared", "set_id"))["set_id"].alias("a"))
     stars = shared.join(central, "shingle").where("set_id != a").select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b"))
@@ -175,7 +179,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     second = similar_pairs(others, sets, docs, f"{path}/second")
     groups = stored(connected_components(first.unionByName(second), "a", "b"), f"{path}/groups")
     alone = F.when(F.col("n") == 0, F.struct("key_id", "key_text")).otherwise(F.struct(F.lit(0).cast("long").alias("key_id"), F.coalesce("component_id", "set_id").alias("key_text")))
-    rows = sets.drop("sketch", "marks", "listed").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+    rows = sets.drop("sketch", "marks", "counted", "listed").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     rows = rows.select("doc_id", "key_id", "key_text", "n", alone.alias("component"), (F.col("n") == 0).alias("empty"))
     named = rows.groupBy("component", "empty").agg(F.min("doc_id").alias("component_id"), F.min(F.struct("key_id", "key_text")).alias("head"))
     return rows.join(named, ["component", "empty"]).select(
