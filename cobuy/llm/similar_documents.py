@@ -158,6 +158,16 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, path: str)
     return stored(both.mapInArrow(equal_enough, "a long, b long"), f"{path}/similar")
 
 
+def joined_groups(known: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Components (id, component_id) after adding pairs (a, b), of which many join the same two components."""
+    side = lambda name: known.select(F.col("id").alias(name), F.col("component_id").alias(f"of_{name}"))
+    links = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left").select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+    merged = connected_components(links.distinct(), "a", "b")
+    new = merged.select("id", F.col("id").alias("component_id")).join(known.select("id"), "id", "left_anti")
+    last = merged.select(F.col("id").alias("component_id"), F.col("component_id").alias("last"))
+    return known.unionByName(new).join(last, "component_id", "left").select("id", F.coalesce("last", "component_id").alias("component_id"))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``n_shingles``, ``component_id`` and ``first_of_group``, true for one row a group."""
     path = run_dir(docs.sparkSession, "similar_documents")
@@ -177,7 +187,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     marked = rest.join(sets.groupBy("set_id").agg(F.first("marks").alias("marks")), "set_id")
     others = marked.alias("l").join(marked.alias("r"), "shingle").where(f"{fits} AND 7 * ({differ}) <= l.n + r.n").selectExpr("l.set_id AS a", "r.set_id AS b").distinct()
     second = similar_pairs(others, sets, docs, f"{path}/second")
-    groups = stored(connected_components(first.unionByName(second), "a", "b"), f"{path}/groups")
+    groups = stored(joined_groups(known, second), f"{path}/groups")
     alone = F.when(F.col("n") == 0, F.struct("key_id", "key_text")).otherwise(F.struct(F.lit(0).cast("long").alias("key_id"), F.coalesce("component_id", "set_id").alias("key_text")))
     rows = sets.drop("sketch", "marks", "counted", "listed").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     rows = rows.select("doc_id", "key_id", "key_text", "n", alone.alias("component"), (F.col("n") == 0).alias("empty"))
