@@ -181,11 +181,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     placed = shared.join(known.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component_id", F.coalesce("component_id", "set_id"))
     open_lists = placed.groupBy("shingle").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x < y").select("shingle")
     rest = stored(placed.join(open_lists, "shingle").select("shingle", "set_id", "n", "position", "component_id"), f"{path}/rest")
+    # Two sets that already met in a list before this one need not be compared again.
+    rest = rest.withColumn("before", F.expr("collect_list(shingle) OVER (PARTITION BY set_id ORDER BY position ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)"))
     # Similar sets share 3/7 of their summed sizes at least, all of it from their first common shingle on.
     fits = "l.set_id < r.set_id AND l.component_id != r.component_id AND 7 * (least(l.n - l.position, r.n - r.position)) >= 3 * (l.n + r.n)"
     differ = " + ".join(f"bit_count(l.marks[{i}] ^ r.marks[{i}])" for i in range(MARKS))
     marked = rest.join(sets.groupBy("set_id").agg(F.first("marks").alias("marks")), "set_id")
-    others = marked.alias("l").join(marked.alias("r"), "shingle").where(f"{fits} AND 7 * ({differ}) <= l.n + r.n").selectExpr("l.set_id AS a", "r.set_id AS b").distinct()
+    others = marked.alias("l").join(marked.alias("r"), "shingle").where(f"{fits} AND 7 * ({differ}) <= l.n + r.n AND NOT arrays_overlap(l.before, r.before)").selectExpr("l.set_id AS a", "r.set_id AS b").distinct()
     second = similar_pairs(others, sets, docs, f"{path}/second")
     groups = stored(joined_groups(known, second), f"{path}/groups")
     alone = F.when(F.col("n") == 0, F.struct("key_id", "key_text")).otherwise(F.struct(F.lit(0).cast("long").alias("key_id"), F.coalesce("component_id", "set_id").alias("key_text")))
