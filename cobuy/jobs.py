@@ -11,12 +11,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cobuy import workspace
+from cobuy.functions.expressions import moment
 from cobuy.operators import merge
 from cobuy.operators.versions import current_rows
-from cobuy.plans import admin, changes, forecast, history, member, organizer, pricing, recommend, reports, retention, role_changes, roles, status_changes
-from cobuy.sources import arrivals, declared, incremental, load, periods
+from cobuy.plans import (
+    admin, changes, closing, erasure, forecast, history, member, organizer, pricing, recommend, reports, retention, role_changes, roles,
+    statements, status_changes,
+)
+from cobuy.sources import arrivals, declared, incremental, load, periods, scripts
 from cobuy.sources.exports import read_export
 from cobuy.sources.schemas import ENTITY_TABLES
 from cobuy.streaming import orders as stream_orders
@@ -324,6 +329,42 @@ def apply_status_changes(spark: SparkSession, source_dir: str, out_dir: str | No
     return judged.select("change_id", "entity", "entity_id", "from_status", "outcome")
 
 
+def close_groupbuys(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Close the group-buys that ended by ``as_of``; write the next tables, then the orders concerned with their refunds.
+
+    A run without that list did not finish; the tables of the run before are not touched.
+    """
+    out, db, at = out_dir or workspace.run_dir(spark, "close_groupbuys"), _db(spark, source_dir), moment(as_of)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    due = stored(closing.due_groupbuys(db, at), "due")
+    live = stored(closing.live_orders_of(db, due, at), "live_orders")
+    closed = stored(closing.closed_groupbuys(due, live), "closed")
+    ended = closed.where(F.col("groupbuy_status") == closing.CANCELLED)
+    changed = {
+        "groupbuys": closed.withColumnRenamed("groupbuy_status", "_status"),
+        "member_orders": live.join(ended, "groupbuy_id", "left_semi").select("order_id", F.lit(closing.CANCELLED).alias("_status")),
+    }
+    workspace.run_all([lambda t=t: closing.with_new_versions(db, t, changed[t], at).write.parquet(f"{out}/tables/{t}") for t in changed])
+    return stored(closing.closed_orders(db, closed, live, at), "refunds")
+
+
+def erase_members(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write members and orders without the personal data of members who can't be deleted, then what was erased.
+
+    A run without that report did not finish; the tables of the run before are not touched.
+    """
+    out, db = out_dir or workspace.run_dir(spark, "erase_members"), _db(spark, source_dir, True)
+    erasure.members_to_erase(db).write.parquet(f"{out}/erased")
+    erased = spark.read.parquet(f"{out}/erased")
+    workspace.run_all([lambda t=t: erasure.erased_table(db, t, erased).write.parquet(f"{out}/tables/{t}") for t in erasure.PERSONAL])
+    erasure.erased_row_counts(db, erased).write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
 # Loading, views and publishing
 
 def load_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -343,6 +384,13 @@ def load_declared_tables(spark: SparkSession, source_dir: str, out_dir: str | No
     return declared.load_declared_tables(_db(spark, source_dir), out_dir or workspace.run_dir(spark, "load_declared_tables"))
 
 
+def export_load_script(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the declared tables and write them as SQL scripts; each run's whole export takes the place of the one before."""
+    out = out_dir or workspace.run_dir(spark, "export_load_script")
+    declared.load_declared_tables(_db(spark, source_dir), f"{out}/load")
+    return scripts.export_load_script(spark, f"{out}/load/tables", out)
+
+
 def build_history_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the seven history tables with validity periods and list every version."""
     return periods.build_history_tables(_db(spark, source_dir), out_dir or workspace.run_dir(spark, "build_history_tables"))
@@ -484,3 +532,8 @@ def target_reach_forecast(spark: SparkSession, source_dir: str, as_of: dt.dateti
 
 def organizer_reliability(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     return reports.organizer_reliability(_db(spark, source_dir), as_of)
+
+
+def organizer_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly opening and closing balances of every organizer."""
+    return statements.organizer_statements(_db(spark, source_dir))

@@ -85,19 +85,21 @@ def load_declared_tables(db: Database, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/report")
 
 
-def _declared_sql() -> str:
-    steps, counts = [], []
+def _loaded_sql() -> str:
+    steps = []
     for name, spec in ENTITY_TABLES.items():
         exists = [f"EXISTS (SELECT 1 FROM {parent} p WHERE p.{ENTITY_TABLES[parent].key} = t.{column})" for column, parent in spec.references]
         loads = [f"t.{column} IN (SELECT {ENTITY_TABLES[parent].key} FROM loaded_{parent})" for column, parent in spec.references]
         steps.append(f"all_{name} AS (SELECT t.*, {' AND '.join(exists) or 'true'} AS has_parents, {' AND '.join(loads) or 'true'} AS loads FROM {current(name)} t)")
         steps.append(f"loaded_{name} AS (SELECT * FROM all_{name} WHERE loads)")
-        counts.append(
-            f"SELECT '{name}' AS table_name, count(*) AS current_rows, count(*) FILTER (WHERE loads) AS loaded_rows, "
-            f"count(*) FILTER (WHERE NOT has_parents) AS orphan_rows, count(*) FILTER (WHERE has_parents AND NOT loads) AS cascaded_rows FROM all_{name}"
-        )
-    return "WITH " + ",\n".join(steps) + "\n" + "\nUNION ALL ".join(counts)
+    return ",\n".join(steps)
 
 
-#: For tables without null references.
-LOAD_DECLARED_TABLES_SQL = _declared_sql()
+#: For tables without null references: the rows that load, as loaded_members and so on.
+LOADED_TABLES_SQL = _loaded_sql()
+
+LOAD_DECLARED_TABLES_SQL = f"WITH {LOADED_TABLES_SQL}\n" + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS current_rows, count(*) FILTER (WHERE loads) AS loaded_rows, "
+    f"count(*) FILTER (WHERE NOT has_parents) AS orphan_rows, count(*) FILTER (WHERE has_parents AND NOT loads) AS cascaded_rows FROM all_{name}"
+    for name in ENTITY_TABLES
+)

@@ -4,8 +4,10 @@ import pytest
 
 from cobuy import jobs
 from cobuy.operators import merge
-from cobuy.plans import admin, changes, history, member, organizer, pricing, reports, retention, role_changes, roles, status_changes
-from cobuy.sources import arrivals, declared, incremental, load, periods
+from cobuy.plans import (
+    admin, changes, closing, erasure, history, member, organizer, pricing, reports, retention, role_changes, roles, statements, status_changes,
+)
+from cobuy.sources import arrivals, declared, incremental, load, periods, scripts
 from helpers import assert_same_as_sql
 
 READS = {
@@ -49,6 +51,7 @@ READS = {
     "organizer_delivery_time": reports.ORGANIZER_DELIVERY_TIME_SQL,
     "groupbuy_price_tiers": pricing.GROUPBUY_PRICE_TIERS_SQL,
     "member_retention": retention.MEMBER_RETENTION_SQL,
+    "organizer_statements": statements.ORGANIZER_STATEMENTS_SQL,
     "late_arrival_report": arrivals.LATE_ARRIVAL_REPORT_SQL,
     "order_state_as_of": history.ORDER_STATE_AS_OF_SQL,
     "order_status_transitions": history.ORDER_STATUS_TRANSITIONS_SQL,
@@ -71,6 +74,9 @@ WRITES = {
     "delete_products": changes.DELETE_PRODUCTS_SQL,
     "apply_request_log": changes.APPLY_REQUEST_LOG_SQL,
     "apply_status_changes": status_changes.APPLY_STATUS_CHANGES_SQL,
+    "close_groupbuys": closing.CLOSE_GROUPBUYS_SQL,
+    "erase_members": erasure.ERASE_MEMBERS_SQL,
+    "export_load_script": scripts.EXPORT_LOAD_SCRIPT_SQL,
     "load_declared_tables": declared.LOAD_DECLARED_TABLES_SQL,
     "build_history_tables": periods.BUILD_HISTORY_TABLES_SQL,
     "load_tables": load.LOAD_TABLES_SQL,
