@@ -26,6 +26,7 @@ from cobuy.sources.exports import read_export
 from cobuy.sources.schemas import ENTITY_TABLES
 from cobuy.streaming import orders as stream_orders
 from cobuy.streaming import progress as stream_progress
+from cobuy.streaming import reminders as stream_reminders
 from cobuy.streaming import requests as stream_requests
 from cobuy.plans.database import Database
 
@@ -522,6 +523,15 @@ def stream_create_orders(spark: SparkSession, source_dir: str, out_dir: str | No
     return stream_requests.outcome_store(out).read_all(spark)
 
 
+def stream_payment_reminders(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remind buyers of orders still unpaid three days after they came in; at the end of the feeds all orders fall due."""
+    out = out_dir or workspace.run_dir(spark, "stream_payment_reminders")
+    orders = stream_orders.read_feed(spark, source_dir, "member_orders.parquet")
+    payments = stream_orders.read_feed(spark, source_dir, "payments.parquet", schema=ENTITY_TABLES["payments"].schema)
+    stream_reminders.reminder_stream(orders, payments, out).awaitTermination()
+    return stream_reminders.due_reminders(spark, out)
+
+
 def member_communities(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.member_communities(_db(spark, source_dir))
 

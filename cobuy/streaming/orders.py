@@ -56,9 +56,11 @@ ALERT_SCHEMA = StructType(
 
 
 
-def read_feed(spark: SparkSession, feed_dir: str, pattern: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
-    """The order feed as a stream: Parquet files in ``feed_dir`` matching ``pattern``."""
-    reader = spark.readStream.schema(MEMBER_ORDERS)
+def read_feed(
+    spark: SparkSession, feed_dir: str, pattern: str = "*.parquet", files_per_trigger: int | None = None, schema: StructType = MEMBER_ORDERS
+) -> DataFrame:
+    """A feed, of orders by default, as a stream: Parquet files in ``feed_dir`` matching ``pattern``."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if "*" in pattern:  # files that keep arriving, in any subfolder
