@@ -26,9 +26,11 @@ def line_windows(docs: DataFrame) -> DataFrame:
     lines = F.split("text", "\n", -1)
     compared = (F.size(lines) >= WINDOW) | F.col("text").rlike("\\S")
     per_doc = docs.where(F.col("text").isNotNull() & compared).select(*document_key(), lines.alias("lines"))
+    # Lines are picked one by one: a slice would copy the whole text's lines for every window.
+    window = ", ".join(f"get(lines, i + {n})" for n in range(WINDOW))
     hashes = F.expr(
         f"transform(sequence(0, greatest(size(lines) - {WINDOW}, 0)), i -> struct(i AS line,"
-        f" xxhash64(slice(lines, i + 1, {WINDOW})) AS h1, xxhash64('b', slice(lines, i + 1, {WINDOW})) AS h2))"
+        f" xxhash64({window}) AS h1, xxhash64('b', {window}) AS h2))"
     )
     return per_doc.select("key_id", "key_text", F.explode(hashes).alias("w")).select("key_id", "key_text", "w.*")
 
@@ -40,9 +42,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     repeated = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     later = windows.join(repeated.drop("last"), ["h1", "h2"]).where(place != F.col("first"))
     covered = later.select("key_id", "key_text", F.explode(F.expr(f"sequence(line, line + {WINDOW - 1})")).alias("line"))
-    marks = covered.groupBy("key_id", "key_text").agg(F.collect_set("line").alias("covered"))
+    marks = covered.groupBy("key_id", "key_text").agg(F.sort_array(F.collect_set("line")).alias("covered"))
     keyed = docs.select("doc_id", "text", *document_key())
-    kept = F.expr("filter(split(text, '\\n', -1), (x, i) -> NOT array_contains(covered, i))")
+    # One flag per line up to the last covered one, so that a text's lines are passed once.
+    flags = "flatten(transform(covered, (x, i) -> array_append(array_repeat(false, x - coalesce(get(covered, i - 1), -1) - 1), true)))"
+    kept = F.expr(f"zip_with(split(text, '\\n', -1), {flags}, (x, gone) -> IF(gone, NULL, x))")
     out = keyed.join(marks, ["key_id", "key_text"], "left")
     n_lines = F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0))
     return out.select(
