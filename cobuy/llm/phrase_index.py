@@ -66,13 +66,17 @@ def anchor_windows(docs: DataFrame, windows: DataFrame, path: str) -> DataFrame:
 
 
 def build_postings(docs: DataFrame, terms: DataFrame, path: str, width: int = WINDOW) -> DataFrame:
-    """Store the index: each occurrence of the terms with up to ``width - 1`` words on either side."""
+    """Store the index: each occurrence of the terms with up to ``width - 1`` words on either side.
+
+    The neighbours are cut out before the terms are looked up, so that no row
+    takes its whole document along if that needs a shuffle.
+    """
     side = width - 1
-    hits = corpus_words(docs).join(small(terms), "word")
     around = F.expr(f"slice(w, greatest(position - {side}, 0) + 1, least(position, {side}) + {width})")
-    return stored(
-        hits.select("word", "key_id", "key_text", "position", F.least("position", F.lit(side)).alias("n_before"), around.alias("around")), path
+    places = corpus_words(docs).select(
+        "word", "key_id", "key_text", "position", F.least("position", F.lit(side)).alias("n_before"), around.alias("around")
     )
+    return stored(places.join(small(terms), "word"), path)
 
 
 def exact_matches(postings: DataFrame, windows: DataFrame) -> DataFrame:
