@@ -14,7 +14,9 @@ repeated rows are all kept.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -34,6 +36,9 @@ CACHED_WORDS = 1_000_000
 #: How byte-level BPE vocabularies of this kind cut a text before merging.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+#: What a tokenizer file calls these rules.
+PIECE_RULES = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     if bits in (8, 16, 32):
@@ -58,16 +63,27 @@ def byte_letters() -> str:
     return "".join(chr(b if b in own else next(others)) for b in range(256))
 
 
+def encodes_by_piece(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer cuts texts as :data:`PIECES` does, changes nothing before that, and always merges alike."""
+    rules = json.loads(tokenizer.to_str())
+    cut, model = rules["pre_tokenizer"] or {}, rules["model"]
+    return rules["normalizer"] is None and PIECE_RULES.items() <= cut.items() and model["type"] == "BPE" and not model["dropout"]
+
+
 class Encoder:
     """Encodes whole texts, asking the tokenizer for each distinct word once.
 
     Tokens never span the space between two words, so a text's ids are its
     words' ids in a row. Texts with runs of white space beside a word, or with a
-    special token's string, are encoded as a whole.
+    special token's string, are encoded as a whole; so is every text if the
+    tokenizer has other rules.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.by_piece, self.model = encodes_by_piece(self.tokenizer), self.tokenizer.model
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = byte_letters()
@@ -80,8 +96,8 @@ class Encoder:
     def piece(self, piece: str) -> bytes:
         if (ids := self.pieces.get(piece)) is None:
             letters = piece.encode().decode("latin-1").translate(self.letters)
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
-            self.pieces[piece] = ids
+            tokens = self.model.tokenize(letters)
+            ids = self.pieces[piece] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         return ids
 
     def word(self, word: str) -> bytes | None:
@@ -90,12 +106,16 @@ class Encoder:
             return None
         if not word.isprintable():  # line breaks and control characters: the tokenizer's own rules decide
             return self.whole(" " + word)
+        if word.isalpha():
+            return self.piece(" " + word)
         return b"".join(map(self.piece, PIECES.findall(" " + word)))
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
+        if not self.by_piece:
+            return self.whole(text)
         first, *rest = text.split(" ")
         if not first or first[-1].isspace() or any(s in text for s in self.special):
             return self.whole(text)

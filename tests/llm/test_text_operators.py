@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import json
 import os
 import random
 import re
@@ -94,6 +95,14 @@ def test_copies_of_texts_under_three_lines_are_removed(spark):
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed_lines) for r in got} == want
 
 
+def test_long_texts_lose_their_repeated_passages(spark):
+    first = [f"line {i}" for i in range(30_000)]
+    second = [line + " changed" if i % 10 == 0 else line for i, line in enumerate(first)]
+    docs = spark.createDataFrame([(1, "\n".join(first)), (2, "\n".join(second))], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert got == {1: "\n".join(first), 2: "\n".join(second[::10])}
+
+
 def plain_measures(text):
     words = WORD.findall(text or "")
     phrases = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
@@ -133,6 +142,29 @@ def test_token_files_round_trip(docs, rows):
     assert sorted(map(tuple, token_files.encode_documents(docs).collect()), key=as_key) == sorted(want, key=as_key)
 
 
+RULES = {
+    "as they are": {},
+    "a space before each text": {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True, "use_regex": True}},
+    "no cuts": {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}},
+    "lower case": {"normalizer": {"type": "Lowercase"}},
+    "limited length": {"truncation": {"direction": "Right", "max_length": 2, "strategy": "LongestFirst", "stride": 0}},
+}
+
+
+@pytest.mark.parametrize("rules", sorted(RULES))
+def test_encoder_gives_the_ids_of_any_tokenizer(scratch_dir, rules):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        changed = json.load(file) | RULES[rules]
+    path = f"{scratch_dir}/tokenizer.json"
+    with open(path, "w", encoding="utf-8") as file:
+        json.dump(changed, file)
+    whole, by_word = Tokenizer.from_file(path), token_files.Encoder(path)
+    whole.no_truncation()
+    for text in [*corpus.texts(5), "It's Ann's new-year's CAFÉ, isn't it? 北京 ½x2 a\u0301b"]:
+        ids = whole.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(by_word.encode(text), "<u4").tolist() == ids, text[:80]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 32])
 def test_packing_round_trip_and_random_access(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 1001, dtype=np.uint64).astype(np.uint32)
