@@ -1,17 +1,20 @@
 """Remove every byte that lies in a 400-byte string which also starts somewhere else.
 
-Suffixes are sorted in buckets, one at a time, and only those that can matter:
+Most strings are ruled out by samples, the rest are compared by hashes:
 
 1. Samples cover the text: of any 101 neighbouring places the one whose next
    bytes hash lowest is a sample. Equal strings have equal samples, and each
    400-byte string holds the 300 bytes from its sample on.
-2. Samples are ranked by these 300 bytes. Samples whose bytes occur once rule
-   out all strings around them; that is most of the corpus.
-3. The strings around equal samples form a bucket. Their 300 common bytes, a tie
-   that plain sorting would have to read through, are settled by the sample's
-   rank; what is left to compare are the 100 bytes around it. A bucket takes in
-   several ranks, as many as memory allows, and holds each
-   distinct surrounding once, however many copies have it.
+2. Each sample is named by a hash of these 300 bytes, its rank. Samples whose
+   rank occurs once rule out all strings around them; that is most of the corpus.
+3. Strings around equal samples differ at most in the 100 bytes before and after
+   the 300, so only these surroundings are compared, each distinct one once.
+   One task compares those of several ranks.
+4. A rank with more distinct surroundings than one task should hold, such as a
+   notice that stands in very many texts, is spread instead. Strings at
+   different distances from the sample never match, so its strings are dealt by
+   ranges of that distance and by the bytes that all strings of a range share.
+   Ranges get narrower until every string is known to repeat or not.
 
 Defined results: null and empty texts stay empty; a text under 400 bytes stays
 whole; a row that repeats another's id and text is one more place, so both lose
@@ -22,13 +25,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.llm.tables import document_key, stored, table
+from cobuy.llm.tables import document_key, small, stored, table
 from cobuy.llm.text_hashes import BASE, INVERSE, mixed, powers, prefix_sums, spans
 from cobuy.workspace import run_dir
 
@@ -36,7 +40,8 @@ LENGTH = 400
 SPREAD = 101  # neighbouring places of which one is a sample
 COMMON = LENGTH - SPREAD + 1  # bytes from a sample on that every string around it holds
 GRAM = 8
-BUCKET = 10_000  # surroundings that are sorted at a time, on average
+BUCKET = 10_000  # surroundings that one task compares at a time, on average; a rank with more is spread
+WIDTHS = (25, 5, 1)  # ranges of distances from the sample that a spread rank is dealt by, one after the other
 
 
 def samples(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -85,10 +90,11 @@ def surroundings(texts: DataFrame) -> DataFrame:
                 at, first, last, rank = (x[np.unique(hits)] for x in samples(np.frombuffer(raw, np.uint8)))
                 before = [raw[f:a] for f, a in zip(first, at, strict=True)]
                 after = [raw[a + COMMON : x + LENGTH] for a, x in zip(at, last, strict=True)]
-                numbers = [np.full(len(at), key_id), np.full(len(at), key_text), at, first - at, last - at, rank]
-                yield pa.RecordBatch.from_arrays([*(pa.array(n, pa.int64()) for n in numbers), pa.array(before, pa.binary()), pa.array(after, pa.binary())], names=names)
+                keys = [pa.array(n, pa.int64()) for n in (np.full(len(at), key_id), np.full(len(at), key_text), at)]
+                distances = [pa.array(n.astype(np.int32)) for n in (first - at, last - at)]
+                yield pa.RecordBatch.from_arrays([*keys, *distances, pa.array(rank, pa.int64()), pa.array(before, pa.binary()), pa.array(after, pa.binary())], names=names)
 
-    schema = "key_id long, key_text long, place long, first long, last long, rank long, before binary, after binary"
+    schema = "key_id long, key_text long, place long, first int, last int, rank long, before binary, after binary"
     return texts.select("key_id", "key_text", "text", "hits").mapInArrow(run, schema)
 
 
@@ -113,6 +119,44 @@ def repeated_starts(bucket: pa.Table) -> pa.Table:
     return owner.append_column("begin", pa.array(starts[first_of_run])).append_column("end", pa.array(starts[last_of_run]))
 
 
+def dealt(rows: DataFrame, width: int) -> DataFrame:
+    """Cut ``rows`` into ranges of ``width`` starts, each with the bytes its strings need.
+
+    ``shared`` names the bytes that all strings of a range hold, ``whole`` all of
+    its bytes: strings can only be equal where ``shared`` is, and all of them are
+    where ``whole`` is.
+    """
+    low, first, last, before, after = (F.col(c) for c in ("low", "first", "last", "before", "after"))
+    rows = rows.withColumn("low", F.explode(F.sequence(first - F.pmod(first, F.lit(width)), last, F.lit(width))))
+    high = F.least(low + width - 1, F.lit(0))
+    begin, end = F.greatest(first, low), F.least(last, high)
+    rows = rows.select(
+        "rank", "context", "n", begin.alias("first"), end.alias("last"),
+        F.xxhash64("rank", "low", F.substring(before, high - first + 1, -high), F.substring(after, F.lit(1), low + SPREAD - 1)).alias("shared"),
+        F.substring(before, begin - first + 1, -begin).alias("before"), F.substring(after, F.lit(1), end + SPREAD - 1).alias("after"),
+    )
+    return rows.withColumn("whole", F.xxhash64("shared", "first", "last", "before", "after"))
+
+
+def spread_starts(rows: DataFrame, path: str) -> DataFrame:
+    """What ``repeated_starts`` finds, for ranks with too many surroundings for one task."""
+    found = []
+    for width in WIDTHS:
+        pieces = stored(dealt(rows, width), f"{path}/dealt_{width}")
+        alike, equal = (pieces.groupBy(c).agg(F.sum("n").alias("copies")).where("copies > 1").select(c) for c in ("shared", "whole"))
+        left = pieces.join(alike, "shared", "left_semi").join(equal.withColumn("repeated", F.lit(True)), "whole", "left")
+        left = stored(left, f"{path}/left_{width}")
+        found.append(left.where("repeated").select("context", "rank", F.col("first").cast("long").alias("begin"), F.col("last").cast("long").alias("end")))
+        witnesses = left.where("repeated").dropDuplicates(["whole"])  # others may repeat some of their strings only
+        rows = left.where("repeated is null").unionByName(witnesses)
+    return reduce(DataFrame.unionByName, found)
+
+
+def distinct_surroundings(around: DataFrame) -> DataFrame:
+    """Each rank's distinct surroundings with the number ``n`` of places that have them."""
+    return around.groupBy("rank", "context").agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("first", "last", "before", "after")])
+
+
 def cut(texts: DataFrame) -> DataFrame:
     """Remove the strings that begin from ``begins`` to ``ends``; say how much went and what is left."""
 
@@ -143,9 +187,15 @@ def remove_repeated_substrings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     texts = stored(docs.select(*document_key(), "text").join(hits, key), f"{path}/texts")
     context = F.xxhash64("first", "last", "before", "after")
     around = stored(surroundings(texts).withColumn("context", context), f"{path}/surroundings")
-    distinct = around.groupBy("rank", "context").agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("first", "last", "before", "after")])
+    kinds = around.select("rank", "context").distinct().groupBy("rank").count()
+    wide = stored(kinds.where(F.col("count") > BUCKET).select("rank"), f"{path}/wide")
+    some_wide, wide = not wide.isEmpty(), small(wide)
+    narrow = around.join(wide, "rank", "left_anti") if some_wide else around
     buckets = 1 + around.count() // BUCKET
-    runs = distinct.withColumn("bucket", F.pmod("rank", F.lit(buckets))).groupBy("bucket").applyInArrow(repeated_starts, "context long, rank long, begin long, end long")
+    bucket = F.pmod("rank", F.lit(buckets)).alias("bucket")
+    runs = distinct_surroundings(narrow).groupBy(bucket).applyInArrow(repeated_starts, "context long, rank long, begin long, end long")
+    if some_wide:
+        runs = runs.unionByName(spread_starts(distinct_surroundings(around.join(wide, "rank", "left_semi")), path))
     found = around.select(*key, "place", "rank", "context").join(runs, ["rank", "context"])
     run = F.struct((F.col("place") + F.col("begin")).alias("begin"), (F.col("place") + F.col("end")).alias("end"))
     gone = found.groupBy(*key).agg(F.collect_set(run).alias("runs"))

@@ -42,3 +42,20 @@ def test_removal_equals_a_count_of_all_strings(spark):
         spark.createDataFrame(rows, corpus.SCHEMA).repartition(3).write.parquet(f"{folder}/documents.parquet")
         got = repeated_substrings.deduplicated_substrings(spark, folder).collect()
         assert Counter(map(tuple, got)) == plain_result(rows)
+
+
+def test_a_passage_with_many_surroundings_is_spread_over_tasks(spark, monkeypatch):
+    """Lowering the bound makes nearly every repeated sample count as one with too many surroundings."""
+    rng = random.Random(8)
+    notice = corpus.prose(rng, 90)[:450]
+    hot = [(i, corpus.prose(rng, 12)[: rng.randrange(60)] + notice + corpus.prose(rng, 12)[: rng.randrange(60)] * (i % 3), None, None, None) for i in range(150)]
+    calls = []
+    spread = repeated_substrings.spread_starts
+    monkeypatch.setattr(repeated_substrings, "spread_starts", lambda *a: calls.append(1) or spread(*a))
+    for bound, rows in ((1, passages(6)), (20, hot), (1, corpus.rows())):
+        monkeypatch.setattr(repeated_substrings, "BUCKET", bound)
+        folder = tempfile.mkdtemp(prefix="cobuy-case-")
+        spark.createDataFrame(rows, corpus.SCHEMA).repartition(3).write.parquet(f"{folder}/documents.parquet")
+        got = repeated_substrings.deduplicated_substrings(spark, folder).collect()
+        assert Counter(map(tuple, got)) == plain_result(rows)
+    assert len(calls) >= 2
