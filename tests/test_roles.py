@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 from cobuy.plans import organizer, roles
 from cobuy.plans.database import Database
@@ -42,6 +43,19 @@ def test_organizer_datasets_hold_only_their_rows(spark, sf001, scratch_dir):
     assert one.count() == m[1][0]
 
 
+def test_organizer_folders_are_dealt_over_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(roles, "ROWS_PER_FILE", 100)
+    # Organizer 0 has half of the orders.
+    rows = spark.range(2000).selectExpr("id AS order_id", "IF(id % 2 = 0, 0, id % 50) AS organizer_id")
+    roles.write_organizer_folders(rows, scratch_dir)
+    tasks = {p.name.split("-")[1] for p in Path(scratch_dir).glob("organizer_id=*/part-*")}
+    assert len(tasks) > 1
+    assert len(list(Path(scratch_dir).glob("organizer_id=0/part-*"))) > 1
+    assert len(list(Path(scratch_dir).glob("organizer_id=7/part-*"))) == 1
+    back = spark.read.parquet(scratch_dir).selectExpr("order_id", "CAST(organizer_id AS long) AS organizer_id")
+    assert back.count() == 2000 and back.exceptAll(rows).isEmpty()
+
+
 def test_build_database_rerun_gives_same_manifest_and_data(spark, sf001, scratch_dir):
     from cobuy import jobs
 
