@@ -1,56 +1,43 @@
 """Incremental live progress of every group-buy from the order feed.
 
-Two chained streaming queries keep the work of each micro-batch proportional
-to the batch, not to the order table:
-
-1. Per order (``applyInPandasWithState`` keyed by order_id) the state holds the
-   order's current version. A strictly newer version emits deltas: the old
-   version's contribution is retracted and the new one added, each as
-   (groupbuy_id, member_id, d_qty, d_orders) counting live orders only. Older
-   late versions and exact repeats emit nothing. The deltas go to an
-   exactly-once Parquet file sink.
-2. Per (group-buy, buyer) the state holds the buyer's live quantity and live
-   order count in that group-buy; it emits the change in participants (0 -> n
-   live orders is +1, n -> 0 is -1) and quantity per group-buy. Each
-   micro-batch adds these to the per-group-buy totals, a table with one row
-   per group-buy, and writes the progress table from them.
-
-State lives in Spark's checkpointed state store, so a restart resumes without
-losing or repeating a delta; the totals of a batch are always built on the
-totals committed before that batch id, so replaying a batch cannot add twice.
+Each micro-batch turns its order versions into signed rows: a version that
+becomes an order's current one is added, and the one that it replaces is taken
+back. Older late versions and exact repeats give no rows. The signed rows of all
+batches together are the current orders, so a batch looks up only its own
+orders and buyers there:
+
+1. Per order, the batch's newest version counts if it is newer than the current one.
+2. Per (group-buy, buyer), the live orders held before and after the batch give
+   the change in participants (0 -> n live orders is +1, n -> 0 is -1).
+3. These changes are added to the per-group-buy totals, a table with one row
+   per group-buy, and the progress table is written from them.
+
+All steps build on what was committed before the batch's id, so a restart
+resumes without losing a change and replaying a batch cannot add twice.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
 
-from cobuy.functions.expressions import is_live, micros_between, moment
+from cobuy.functions.expressions import is_live
+from cobuy.operators.versions import latest_per_key
 from cobuy.plans.member import progress_of
 from cobuy.streaming.orders import PROGRESS_SCHEMA
-from cobuy.streaming.store import SnapshotStore
-
-# The state functions below run in Python workers; shipping them by value lets
-# the job run where the package is installed on the driver only.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cobuy.streaming.store import SignedStore, SnapshotStore
 
-ORDER_STATE = "updated_us long, groupbuy_id long, member_id long, quantity long, live boolean"
-ORDER_DELTAS = StructType(
+ORDER_VERSIONS = StructType(
     [
+        StructField("order_id", LongType()),
+        StructField("updated_ts", TimestampNTZType()),
         StructField("groupbuy_id", LongType()),
         StructField("member_id", LongType()),
-        StructField("d_qty", LongType()),
-        StructField("d_orders", LongType()),
+        StructField("quantity", LongType()),
+        StructField("live", BooleanType()),
     ]
 )
-PAIR_STATE = "qty long, orders long"
-GROUPBUY_DELTAS = "groupbuy_id long, d_participants long, d_qty long"
 TOTALS = StructType(
     [
         StructField("groupbuy_id", LongType()),
@@ -60,74 +47,46 @@ TOTALS = StructType(
 )
 
 
-def order_version_deltas(key, frames, state):
-    """Retract the stored version and add the newest one, if the batch brings a newer one."""
-    rows = pd.concat(list(frames), ignore_index=True)
-    new = rows.loc[rows["updated_us"].idxmax()]
-    out = []
-    if state.exists:
-        updated_us, groupbuy_id, member_id, quantity, live = state.get
-        if int(new["updated_us"]) <= updated_us:
-            yield pd.DataFrame(out, columns=ORDER_DELTAS.fieldNames())
-            return
-        if live:
-            out.append((groupbuy_id, member_id, -quantity, -1))
-    if bool(new["live"]):
-        out.append((int(new["groupbuy_id"]), int(new["member_id"]), int(new["quantity"]), 1))
-    state.update(
-        (int(new["updated_us"]), int(new["groupbuy_id"]), int(new["member_id"]), int(new["quantity"]), bool(new["live"]))
-    )
-    yield pd.DataFrame(out, columns=ORDER_DELTAS.fieldNames())
-
-
-def buyer_deltas(key, frames, state):
-    """Fold one buyer's order deltas in one group-buy; emit participant and quantity changes."""
-    rows = pd.concat(list(frames), ignore_index=True)
-    d_qty, d_orders = int(rows["d_qty"].sum()), int(rows["d_orders"].sum())
-    qty, orders = state.get if state.exists else (0, 0)
-    state.update((qty + d_qty, orders + d_orders))
-    d_participants = int(orders + d_orders > 0) - int(orders > 0)
-    yield pd.DataFrame([(int(key[0]), d_participants, d_qty)], columns=["groupbuy_id", "d_participants", "d_qty"])
-
-
-def order_delta_stream(feed: DataFrame, out_dir: str, available_now: bool = True):
-    """Stage 1: order feed -> live-contribution deltas in ``out_dir/order_deltas``."""
-    versions = feed.select(
-        "order_id",
-        "groupbuy_id",
-        "member_id",
-        F.col("quantity").cast("long").alias("quantity"),
-        micros_between(moment("1970-01-01 00:00:00"), F.col("updated_ts")).alias("updated_us"),
-        is_live().alias("live"),
-    )
-    deltas = versions.groupBy("order_id").applyInPandasWithState(
-        order_version_deltas, ORDER_DELTAS, ORDER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        deltas.writeStream.format("parquet")
-        .option("path", f"{out_dir}/order_deltas")
-        .option("checkpointLocation", f"{out_dir}/_checkpoint_orders")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def signed_versions(versions: DataFrame, held: DataFrame) -> DataFrame:
+    """The versions that become current, with sign 1, and those that they replace, with sign -1.
+
+    ``held`` has the signed rows of all earlier batches.
+    """
+    columns = ORDER_VERSIONS.fieldNames()
+    newest = latest_per_key(versions, "order_id")
+    known = held.where("sign = 1").join(newest.select("order_id"), "order_id", "left_semi")
+    current = latest_per_key(known, "order_id").select("order_id", F.struct(*columns, F.lit(-1).alias("sign")).alias("old"))
+    changed = newest.select("order_id", F.struct(*columns, F.lit(1).alias("sign")).alias("new")).join(current, "order_id", "left")
+    changed = changed.where("old IS NULL OR new.updated_ts > old.updated_ts")
+    return changed.select(F.explode(F.array("new", "old")).alias("row")).where("row IS NOT NULL").select("row.*")
+
+
+def groupbuy_changes(signed: DataFrame, held: DataFrame) -> DataFrame:
+    """Per group-buy, the change in participants (dp) and live quantity (dq) that a batch's signed rows make."""
+    pair = ["groupbuy_id", "member_id"]
+    step = signed.where("live").groupBy(*pair).agg(F.sum("sign").alias("d"), F.sum(F.col("quantity") * F.col("sign")).alias("dq"))
+    before = held.where("live").join(step.select(*pair), pair, "left_semi").groupBy(*pair).agg(F.sum("sign").alias("n"))
+    orders = F.coalesce("n", F.lit(0))
+    participants = (orders + F.col("d") > 0).cast("long") - (orders > 0).cast("long")
+    return step.join(before, pair, "left").groupBy("groupbuy_id").agg(F.sum(participants).alias("dp"), F.sum("dq").alias("dq"))
 
 
-def progress_from_deltas_stream(spark: SparkSession, groupbuys: DataFrame, out_dir: str, available_now: bool = True):
-    """Stage 2: order deltas -> per-group-buy totals and the progress table."""
-    deltas = spark.readStream.schema(ORDER_DELTAS).parquet(f"{out_dir}/order_deltas")
-    changes = deltas.groupBy("groupbuy_id", "member_id").applyInPandasWithState(
-        buyer_deltas, GROUPBUY_DELTAS, PAIR_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def progress_stream(feed: DataFrame, groupbuys: DataFrame, out_dir: str, available_now: bool = True):
+    """Start the progress stream; the progress table lives in ``out_dir/progress``."""
+    orders = SignedStore(f"{out_dir}/order_versions", ORDER_VERSIONS)
     totals = SnapshotStore(f"{out_dir}/totals", TOTALS)
     progress = SnapshotStore(f"{out_dir}/progress", PROGRESS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        step = batch.groupBy("groupbuy_id").agg(
-            F.sum("d_participants").alias("dp"), F.sum("d_qty").alias("dq")
+        spark = batch.sparkSession
+        versions = batch.select(
+            "order_id", "updated_ts", "groupbuy_id", "member_id", F.col("quantity").cast("long").alias("quantity"), is_live().alias("live")
         )
+        held = orders.read_before(spark, batch_id)
+        signed = orders.commit(signed_versions(versions, held), batch_id)
         merged = (
-            totals.read_before(batch.sparkSession, batch_id)
-            .join(step, "groupbuy_id", "full_outer")
+            totals.read_before(spark, batch_id)
+            .join(groupbuy_changes(signed, held), "groupbuy_id", "full_outer")
             .select(
                 "groupbuy_id",
                 (F.coalesce("participant_count", F.lit(0)) + F.coalesce("dp", F.lit(0))).cast("long").alias("participant_count"),
@@ -135,17 +94,15 @@ def progress_from_deltas_stream(spark: SparkSession, groupbuys: DataFrame, out_d
             )
         )
         path = totals.commit(merged, batch_id)
-        current = batch.sparkSession.read.schema(TOTALS).parquet(path)
+        current = spark.read.schema(TOTALS).parquet(path)
         progress.commit(progress_of(groupbuys, current), batch_id)
 
-    writer = changes.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/_checkpoint_buyers")
+    writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def run_progress(feed: DataFrame, groupbuys: DataFrame, out_dir: str) -> DataFrame:
-    """Run both stages over everything available, then return the progress table."""
-    spark = feed.sparkSession
-    order_delta_stream(feed, out_dir).awaitTermination()
-    progress_from_deltas_stream(spark, groupbuys, out_dir).awaitTermination()
-    return SnapshotStore(f"{out_dir}/progress", PROGRESS_SCHEMA).read_or_empty(spark)
+    """Run the stream over everything available, then return the progress table."""
+    progress_stream(feed, groupbuys, out_dir).awaitTermination()
+    return SnapshotStore(f"{out_dir}/progress", PROGRESS_SCHEMA).read_or_empty(feed.sparkSession)

@@ -14,7 +14,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 COMMITS = StructType([StructField("batch_id", LongType()), StructField("path", StringType())])
 
@@ -81,6 +81,60 @@ class SnapshotStore:
         return path
 
 
+SIGN = StructField("sign", IntegerType())
+SIGNED_COMMITS = StructType([*COMMITS.fields, StructField("merged", StringType())])
+
+
+class SignedStore:
+    """A table kept as signed rows, so that a micro-batch writes only what it changes.
+
+    Each batch commits the rows that it adds (sign 1) and takes back (sign -1);
+    the table is the sum of all batches. Every ``merge_every`` batches, rows that
+    cancel out are dropped by writing the sum so far, from which later reads
+    start: the number of files to read stays bounded. A replayed batch takes the
+    place of its first run.
+    """
+
+    def __init__(self, root: str, schema: StructType, merge_every: int = 50):
+        self.root = root.rstrip("/")
+        self.schema = StructType([*schema.fields, SIGN])
+        self.merge_every = merge_every
+
+    def _paths_before(self, spark: SparkSession, batch_id: int) -> list[str]:
+        """The last sum written before ``batch_id``, if any, and the batches since then."""
+        try:
+            commits = spark.read.schema(SIGNED_COMMITS).parquet(f"{self.root}/_commits").where(F.col("batch_id") < batch_id)
+            last = commits.where("merged IS NOT NULL").agg(F.max("batch_id"), F.max_by("merged", "batch_id")).first()
+            since = commits.where(F.col("batch_id") > (-1 if last[0] is None else last[0]))
+            paths = [r["path"] for r in since.groupBy("batch_id").agg(F.max("path").alias("path")).collect()]
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return paths if last[1] is None else [last[1], *paths]
+
+    def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+
+    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The signed rows that a replayed or new ``batch_id`` must build on."""
+        return self._read(spark, self._paths_before(spark, batch_id))
+
+    def commit(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write and commit the signed rows of one batch; return them as written."""
+        spark = df.sparkSession
+        name = f"batch={batch_id}-{uuid.uuid4().hex[:8]}"
+        path, merged = f"{self.root}/changes/{name}", None
+        df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]).write.parquet(path)
+        earlier = self._paths_before(spark, batch_id)
+        if len(earlier) >= self.merge_every:
+            merged = f"{self.root}/merged/{name}"
+            total = self._read(spark, [*earlier, path]).groupBy(*self.schema.fieldNames()[:-1]).agg(F.sum("sign").cast("int").alias("sign"))
+            total.where("sign <> 0").write.parquet(merged)
+        spark.createDataFrame([(int(batch_id), path, merged)], SIGNED_COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        return self._read(spark, [path])
+
+
 PART_COMMITS = StructType(
     [StructField("batch_id", LongType()), StructField("part", StringType()), StructField("path", StringType())]
 )

@@ -12,6 +12,7 @@ from cobuy.sources.schemas import MEMBER_ORDERS, REQUESTS
 from cobuy.streaming import orders as so
 from cobuy.streaming import progress as sp
 from cobuy.streaming import requests as sr
+from cobuy.streaming.store import SignedStore
 from fixtures import BASE, D, T, database, req
 
 
@@ -70,6 +71,33 @@ def test_incremental_progress_survives_restart_and_equals_batch(spark, odd, scra
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_progress_follows_orders_through_merged_batches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sp, "SignedStore", lambda root, schema: SignedStore(root, schema, merge_every=2))
+    db = database(spark, **{**BASE, "member_orders": []})
+    order = lambda key, groupbuy_id, member_id, qty, status, day: (key, groupbuy_id, member_id, qty, D("1.00"), status, T(2025, 1, 1), T(2025, 1, day), T(2025, 1, day), None)
+    batches = [
+        [order(1, 2, 1, 5, "pending", 2), order(2, 2, 1, 1, "pending", 2)],
+        [order(1, 3, 1, 4, "pending", 5)],  # moves to another group-buy
+        [order(1, 2, 1, 9, "pending", 3), order(2, 2, 1, 1, "pending", 2)],  # late and repeated
+        [order(2, 2, 1, 1, "cancelled", 6)],
+        [order(2, 2, 2, 7, "confirmed", 7), order(1, 3, 1, 2, "pending", 8)],
+    ]
+    seen = []
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, MEMBER_ORDERS).coalesce(1).write.parquet(f"{scratch_dir}/feed/{i}")
+        got = sp.run_progress(so.read_feed(spark, f"{scratch_dir}/feed"), db.groupbuys, f"{scratch_dir}/out")
+        seen.append({r.groupbuy_id: (r.participant_count, r.ordered_qty) for r in got.where("groupbuy_id IN (2, 3)").collect()})
+    assert seen == [{2: (1, 6), 3: (0, 0)}, {2: (1, 1), 3: (1, 4)}, {2: (1, 1), 3: (1, 4)}, {2: (0, 0), 3: (1, 4)}, {2: (1, 7), 3: (1, 2)}]
+    assert os.listdir(f"{scratch_dir}/out/order_versions/merged")
+
+
+def test_progress_needs_no_python_call_per_order(spark, scratch_dir):
+    held = spark.createDataFrame([], SignedStore("", sp.ORDER_VERSIONS).schema)
+    signed = sp.signed_versions(spark.createDataFrame([], sp.ORDER_VERSIONS), held)
+    plan = sp.groupbuy_changes(signed, held)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
 def test_alert_stream_survives_restart_and_equals_batch(spark, odd, scratch_dir):
     orders = read_export(spark, odd, "member_orders")
     staged = _split_feed(spark, orders, f"{scratch_dir}/staged", "ingest_ts", parts=3)
