@@ -38,6 +38,11 @@ class Database:
     def from_frames(cls, frames: dict[str, DataFrame]) -> "Database":
         return cls(history={n: frames[n] for n in ENTITY_TABLES}, requests_log=frames.get("requests"))
 
+    @classmethod
+    def from_current(cls, frames: dict[str, DataFrame]) -> "Database":
+        """A Database over tables that hold one row per key already."""
+        return cls(history=dict(frames), _current=dict(frames))
+
     def current(self, name: str) -> DataFrame:
         if name not in self._current:
             self._current[name] = current_rows(self.history[name], ENTITY_TABLES[name].key)

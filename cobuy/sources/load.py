@@ -120,8 +120,7 @@ def open_loaded(spark: SparkSession, root: str, history: Database | None = None)
         name: spark.read.schema(spec.schema).parquet(f"{root}/tables/{name}") for name, spec in ENTITY_TABLES.items()
     }
     if history is None:
-        # The loaded tables hold one row per key already: use them as the current rows.
-        return Database(history=dict(frames), _current=dict(frames))
+        return Database.from_current(frames)
     return Database(history=history.history, requests_log=history.requests_log, _current=dict(frames))
 
 
